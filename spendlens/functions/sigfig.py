@@ -5,117 +5,92 @@ away from zero: 0.125 becomes "0.13" but 0.145 (stored as 0.14499...) becomes
 "0.14".  Plain notation is used for rounded magnitudes from 1e-6 up to below
 100, exponent form ("1.2e-7", "1.5e+2") outside that range; zero is "0.0".
 
-Floating-point products near a tie are inexact, so ties are decided with an
-error-free product (Dekker's split): ``a * b == p + err`` exactly, which
-gives the exact sign of ``a * 10^k - (n +/- 0.5)``.  Everything is a native
-Column expression, so it runs inside whole-stage code generation.
+A rounding decision compares ``a * 10^k`` with a tie ``n + 0.5``.  The
+floating-point product is inexact, so the comparison uses an error-free
+product: ``a`` is split into two 26-bit halves (Dekker), and for
+``k <= 11`` the power 10^k has at most 26 significant bits, so both partial
+products are exact and the sign of the difference is exact.  For values of
+10 and more the tie ``(n + 0.5) * 10^j`` is itself an exact double and is
+compared directly.  Magnitudes below 1e-10 fall back to the rounded product.
+Everything is a native Column expression, staged through intermediate
+columns so each expression stays small enough for code generation.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-_SPLITTER = 134217729.0  # 2^27 + 1, splits a double into two 26-bit halves
+_SPLITTER = "134217729.0D"  # 2^27 + 1, splits a double into two 26-bit halves
 
 
-def _split(a: Column) -> tuple[Column, Column]:
-    c = F.lit(_SPLITTER) * a
-    hi = c - (c - a)
-    return hi, a - hi
+def _cmp(a: str, ah: str, al: str, e: str, t: str) -> str:
+    """SQL for the sign of ``a / 10^(e-1) - t`` (``t`` a small half-integer)."""
+    m = f"power(10.0D, 1 - {e})"
+    small = f"(({a} * {m} - {t}) + (({ah} * {m} - {a} * {m}) + {al} * {m}))"
+    large = f"({a} - {t} * power(10.0D, {e} - 1))"
+    return f"(CASE WHEN {e} <= 1 THEN {small} ELSE {large} END)"
 
 
-def _two_product(a: Column, b: Column) -> tuple[Column, Column]:
-    """``(p, err)`` with ``p = fl(a*b)`` and ``a*b == p + err`` exactly."""
-    p = a * b
-    ah, al = _split(a)
-    bh, bl = _split(b)
-    err = ((ah * bh - p) + ah * bl + al * bh) + al * bl
-    return p, err
-
-
-def _pow10(k: Column) -> Column:
-    """10^k as a double; exact for integer 0 <= k <= 22."""
-    return F.pow(F.lit(10.0), k.cast("double"))
-
-
-def _compare_scaled(a: Column, e: Column, t: Column) -> Column:
-    """Sign of ``a / 10^(e-1) - t`` computed exactly (as -1, 0 or 1).
-
-    ``t`` is a small half-integer.  For ``e <= 1`` the scale 10^(1-e) is an
-    exact double and ``a`` is multiplied; otherwise ``t`` is multiplied by the
-    exact 10^(e-1) and compared with ``a``.
-    """
-    m = _pow10(F.lit(1) - e)
-    p1, err1 = _two_product(a, m)
-    d1 = (p1 - t) + err1
-    q = _pow10(e - F.lit(1))
-    p2, err2 = _two_product(t, q)
-    d2 = (a - p2) - err2
-    return F.signum(F.when(e <= 1, d1).otherwise(d2))
+def _format(x: str, n: str, e: str) -> str:
+    """SQL rendering ``x`` from its digits ``n`` (10..99) and exponent ``e``."""
+    d1, d2 = f"CAST(div({n}, 10) AS STRING)", f"CAST({n} % 10 AS STRING)"
+    body = (f"CASE WHEN {e} < -6 OR {e} >= 2 "
+            f"THEN concat({d1}, '.', {d2}, 'e', CASE WHEN {e} < 0 THEN '-' ELSE '+' END, CAST(abs({e}) AS STRING)) "
+            f"WHEN {e} = 1 THEN CAST({n} AS STRING) "
+            f"WHEN {e} = 0 THEN concat({d1}, '.', {d2}) "
+            f"ELSE concat('0.', repeat('0', -{e} - 1), CAST({n} AS STRING)) END")
+    return (f"CASE WHEN {x} IS NULL THEN CAST(NULL AS STRING) WHEN {x} = 0 THEN '0.0' "
+            f"WHEN {x} < 0 THEN concat('-', {body}) ELSE {body} END")
 
 
 def with_two_significant_text(df: DataFrame, cols, suffix: str = "") -> DataFrame:
     """Add, for each column ``c`` of ``cols``, the text ``c + suffix``.
 
-    With an empty suffix the column is replaced.  Intermediate values are
-    staged in their own projections so that each expression stays small.
+    With an empty suffix the column is replaced.
     """
     cols = list(cols)
     keep = df.columns
     t = {c: f"__sig_{i}" for i, c in enumerate(cols)}
 
-    def stage(exprs):
-        return df_now.select("*", *exprs)
-
-    df_now = df
-    # Stage 1: magnitude and estimated exponent.
-    df_now = stage([e for c in cols for e in (
-        F.abs(F.col(c)).alias(t[c] + "_a"),
-        F.floor(F.log10(F.abs(F.col(c)))).cast("int").alias(t[c] + "_e0"))])
-    # Stage 2: correct the exponent downwards when 10^e0 > a.
-    df_now = stage([F.when(_compare_scaled(F.col(t[c] + "_a"), F.col(t[c] + "_e0"), F.lit(10.0)) < 0,
-                           F.col(t[c] + "_e0") - 1).otherwise(F.col(t[c] + "_e0")).alias(t[c] + "_e1")
-                    for c in cols])
-    # Stage 3: correct it upwards when a >= 10^(e1+1).
-    df_now = stage([F.when(_compare_scaled(F.col(t[c] + "_a"), F.col(t[c] + "_e1") + 1, F.lit(10.0)) >= 0,
-                           F.col(t[c] + "_e1") + 1).otherwise(F.col(t[c] + "_e1")).alias(t[c] + "_e")
-                    for c in cols])
-    # Stage 4: approximate digits.
-    def scaled(c):
-        a, e = F.col(t[c] + "_a"), F.col(t[c] + "_e")
-        return F.when(e <= 1, a * _pow10(F.lit(1) - e)).otherwise(a / _pow10(e - F.lit(1)))
-    df_now = stage([F.floor(scaled(c) + F.lit(0.5)).cast("int").alias(t[c] + "_n0") for c in cols])
-    # Stage 5: settle ties exactly.
-    def settled(c):
-        a, e, n0 = F.col(t[c] + "_a"), F.col(t[c] + "_e"), F.col(t[c] + "_n0")
-        below = _compare_scaled(a, e, n0.cast("double") - F.lit(0.5)) < 0
-        above = _compare_scaled(a, e, n0.cast("double") + F.lit(0.5)) >= 0
-        return F.when(below, n0 - 1).when(above, n0 + 1).otherwise(n0)
-    df_now = stage([settled(c).alias(t[c] + "_n") for c in cols])
-    # Stage 6: carry 100 into the next power of ten, then render.
-    out = []
+    def q(name: str) -> str:
+        return f"`{name}`"
+
+    # Stage 1: magnitude, its high half and the estimated exponent.
+    stage = []
     for c in cols:
-        n, e = F.col(t[c] + "_n"), F.col(t[c] + "_e")
-        n_norm = F.when(n >= 100, F.lit(10)).otherwise(n)
-        e_norm = F.when(n >= 100, e + 1).otherwise(e)
-        out.append((c, format_two_significant(F.col(c), n_norm, e_norm)))
-    rendered = {c + suffix: expr for c, expr in out}
-    final = [rendered.pop(c).alias(c) if c in rendered else F.col(c) for c in keep]
-    final += [expr.alias(name) for name, expr in rendered.items()]
-    return df_now.select(*final)
-
-
-def format_two_significant(x: Column, n: Column, e: Column) -> Column:
-    """Render ``x`` from its parts ``(n, e)`` in the notation described above."""
-    d1 = (n / 10).cast("int").cast("string")
-    d2 = (n % 10).cast("string")
-    exponent_form = F.concat(d1, F.lit("."), d2, F.lit("e"),
-                             F.when(e < 0, F.lit("-")).otherwise(F.lit("+")),
-                             F.abs(e).cast("string"))
-    body = (F.when((e < -6) | (e >= 2), exponent_form)
-            .when(e == 1, n.cast("string"))
-            .when(e == 0, F.concat(d1, F.lit("."), d2))
-            .otherwise(F.concat(F.lit("0."), F.repeat(F.lit("0"), -e - 1), n.cast("string"))))
-    signed = F.when(x < 0, F.concat(F.lit("-"), body)).otherwise(body)
-    return F.when(x.isNull(), F.lit(None).cast("string")).when(x == 0, F.lit("0.0")).otherwise(signed)
+        a = f"abs({q(c)})"
+        stage += [f"{a} AS {t[c]}_a",
+                  f"({_SPLITTER} * {a}) - (({_SPLITTER} * {a}) - {a}) AS {t[c]}_ah",
+                  f"CAST(floor(log10({a})) AS INT) AS {t[c]}_e0"]
+    out = df.selectExpr("*", *stage)
+    out = out.selectExpr("*", *[f"{t[c]}_a - {t[c]}_ah AS {t[c]}_al" for c in cols])
+
+    # Stage 2: exact exponent, so that a / 10^(e-1) lies in [10, 100).
+    def exponent(c):
+        a, ah, al, e0 = (f"{t[c]}_{p}" for p in ("a", "ah", "al", "e0"))
+        return (f"CASE WHEN {_cmp(a, ah, al, e0, '10.0D')} < 0 THEN {e0} - 1 "
+                f"WHEN {_cmp(a, ah, al, e0, '100.0D')} >= 0 THEN {e0} + 1 ELSE {e0} END AS {t[c]}_e")
+    out = out.selectExpr("*", *[exponent(c) for c in cols])
+
+    # Stage 3: digits from the rounded product, then settle ties exactly.
+    def approx(c):
+        a, e = f"{t[c]}_a", f"{t[c]}_e"
+        return (f"CAST(floor(CASE WHEN {e} <= 1 THEN {a} * power(10.0D, 1 - {e}) "
+                f"ELSE {a} / power(10.0D, {e} - 1) END + 0.5D) AS INT) AS {t[c]}_n0")
+    out = out.selectExpr("*", *[approx(c) for c in cols])
+
+    def settled(c):
+        a, ah, al, e, n0 = (f"{t[c]}_{p}" for p in ("a", "ah", "al", "e", "n0"))
+        lo, hi = f"(CAST({n0} AS DOUBLE) - 0.5D)", f"(CAST({n0} AS DOUBLE) + 0.5D)"
+        return (f"CASE WHEN {_cmp(a, ah, al, e, lo)} < 0 THEN {n0} - 1 "
+                f"WHEN {_cmp(a, ah, al, e, hi)} >= 0 THEN {n0} + 1 ELSE {n0} END AS {t[c]}_n")
+    out = out.selectExpr("*", *[settled(c) for c in cols])
+
+    # Stage 4: carry 100 into the next power of ten, then render.
+    out = out.selectExpr("*", *[e for c in cols for e in (
+        f"CASE WHEN {t[c]}_n >= 100 THEN 10 ELSE {t[c]}_n END AS {t[c]}_nn",
+        f"CASE WHEN {t[c]}_n >= 100 THEN {t[c]}_e + 1 ELSE {t[c]}_e END AS {t[c]}_ee")])
+    rendered = {c + suffix: f"{_format(q(c), t[c] + '_nn', t[c] + '_ee')}" for c in cols}
+    final = [f"{rendered.pop(c)} AS {q(c)}" if c in rendered else q(c) for c in keep]
+    final += [f"{expr} AS {q(name)}" for name, expr in rendered.items()]
+    return out.selectExpr(*final)

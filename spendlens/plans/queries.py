@@ -16,7 +16,7 @@ from ..functions.categories import CATEGORIES
 from ..operators import bank, bayes, classify, collab, evaluation, payments, places, products
 from ..operators import profiles as prof
 from ..operators import ratings
-from ..session import run_dir
+from ..session import materialize, run_dir
 from ..sources.tables import read_table
 from ..streaming import jobs as streams
 from . import affinities as aff
@@ -92,6 +92,16 @@ def type_pair_ratings(spark, base):
     return ratings.pair_ratings(_t(spark, base, "type_ratings"))
 
 
+def _pairs(spark, base):
+    """Pair ratings computed once: at most 16 x 16 rows, read by many steps."""
+    return materialize(type_pair_ratings(spark, base))
+
+
+def _affinities(spark, base):
+    """Published affinities (mbti_ml), computed once."""
+    return aff.learn(_pairs(spark, base)).affinities
+
+
 def rating_holdout_split(spark, base):
     return ratings.split_holdout(type_pair_ratings(spark, base))
 
@@ -102,16 +112,16 @@ def type_popularity(spark, base):
 
 
 def type_neighbours(spark, base):
-    return collab.neighbours(type_pair_ratings(spark, base))
+    return collab.neighbours(_pairs(spark, base))
 
 
 def cf_recommend_all(spark, base):
-    pairs = type_pair_ratings(spark, base)
+    pairs = _pairs(spark, base)
     return collab.recommend(pairs, pairs.select("source").distinct())
 
 
 def learn_affinities(spark, base):
-    return aff.learn(type_pair_ratings(spark, base)).affinities
+    return _affinities(spark, base)
 
 
 def affinity_ndcg(spark, base):
@@ -119,7 +129,7 @@ def affinity_ndcg(spark, base):
 
 
 def ndcg_by_source(spark, base):
-    learned = aff.learn(type_pair_ratings(spark, base))
+    learned = aff.learn(_pairs(spark, base))
     return evaluation.ndcg_by_source(learned.affinities, learned.held_out)
 
 
@@ -265,15 +275,15 @@ def parse_stored_tendencies(spark, base):
 # --- places -------------------------------------------------------------------
 
 def user_type_affinities(spark, base):
-    return places.user_type_affinities(_t(spark, base, "person_info"), learn_affinities(spark, base))
+    return places.user_type_affinities(_t(spark, base, "person_info"), _affinities(spark, base))
 
 
 def type_affinity_weights(spark, base):
-    return places.type_affinity_weights(_t(spark, base, "person_info"), learn_affinities(spark, base))
+    return places.type_affinity_weights(_t(spark, base, "person_info"), _affinities(spark, base))
 
 
 def recommend_places(spark, base):
-    return places.recommend_places(_t(spark, base, "person_info"), learn_affinities(spark, base),
+    return places.recommend_places(_t(spark, base, "person_info"), _affinities(spark, base),
                                    _t(spark, base, "place"))
 
 

@@ -55,3 +55,14 @@ def run_dir(spark: SparkSession, name: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
     return path
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used for small intermediate tables that later stages read several times
+    (the type-level rating tables, published affinities, updated profiles),
+    so they are neither recomputed per use nor lost with an executor.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
