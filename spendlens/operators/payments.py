@@ -2,7 +2,8 @@
 
 A payment record is split over ten category amounts.  The same record may be
 delivered more than once (identical copies sharing ``pay_id``), so every job
-counts a ``pay_id`` once.  Deduplication shuffles on ``pay_id`` (high
+counts a ``pay_id`` once.  Because copies are identical, row filters are
+applied before deduplication, where they reach the Parquet scan.  Deduplication shuffles on ``pay_id`` (high
 cardinality, so evenly spread even when one user owns a large part of the
 records); aggregates by user are then combined map-side before their own,
 much smaller, shuffle.
@@ -65,12 +66,12 @@ def spend_shares(payments: DataFrame, cols=CATEGORIES) -> DataFrame:
 
 def spend_profiles(raw: DataFrame) -> DataFrame:
     """Delivered payment records to per-user category shares."""
-    return spend_shares(distinct_payments(raw))
+    return spend_shares(distinct_payments(raw.where(F.col("uno").isNotNull())))
 
 
 def monthly_spend_profiles(raw: DataFrame) -> DataFrame:
     """Shares per user and UTC calendar month of ``paid_at``."""
-    payments = distinct_payments(raw).where(F.col("paid_at").isNotNull())
+    payments = distinct_payments(raw.where(F.col("uno").isNotNull() & F.col("paid_at").isNotNull()))
     monthly = payments.withColumn("month", utc_month(F.col("paid_at")))
     sums = category_sums(monthly, by=["month"], with_total=False)
     return shares_from_sums(sums, ["uno", "month"])
@@ -88,7 +89,7 @@ def spend_features_long(shares: DataFrame) -> DataFrame:
 
 def top_spenders(raw: DataFrame, k: int = 10) -> DataFrame:
     """For each category, the ``k`` users with the largest sums."""
-    sums = category_sums(distinct_payments(raw), with_total=False)
+    sums = category_sums(distinct_payments(raw.where(F.col("uno").isNotNull())), with_total=False)
     long = to_long(sums, ["uno"], CATEGORIES, "category", "amount", drop_nulls=True)
     ranked = top_k_per_group(long, ["category"], [F.col("amount").desc(), F.col("uno").asc()], k)
     return ranked.select("category", F.col("rank").cast("int"), "uno", "amount")
@@ -138,8 +139,7 @@ def share_quantiles(shares: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 def distinct_payers_per_day(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per UTC day: HyperLogLog estimate of distinct payers, exact record count."""
-    payments = (distinct_payments(raw)
-                .where(F.col("uno").isNotNull() & F.col("paid_at").isNotNull())
+    payments = (distinct_payments(raw.where(F.col("uno").isNotNull() & F.col("paid_at").isNotNull()))
                 .withColumn("day", utc_date(F.col("paid_at"))))
     return payments.groupBy("day").agg(F.approx_count_distinct("uno", rsd).alias("payers"),
                                        F.count("*").alias("n_rows"))
@@ -147,7 +147,7 @@ def distinct_payers_per_day(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def payment_volume_by_month(raw: DataFrame) -> DataFrame:
     """Per UTC month: records, distinct users and the sum of all amounts."""
-    payments = distinct_payments(raw).where(F.col("paid_at").isNotNull())
+    payments = distinct_payments(raw.where(F.col("paid_at").isNotNull()))
     amount = sum(F.coalesce(F.col(c), F.lit(0)) for c in CATEGORIES)
     return (payments.withColumn("month", utc_month(F.col("paid_at")))
             .groupBy("month").agg(F.count("*").alias("n_payments"),
@@ -158,7 +158,7 @@ def payment_volume_by_month(raw: DataFrame) -> DataFrame:
 def late_payments(raw: DataFrame, hours: float = 24.0) -> DataFrame:
     """Records that arrived more than ``hours`` after they were made."""
     delay = hours_between(F.col("paid_at"), F.col("ingested_at"))
-    return (distinct_payments(raw).where(F.col("paid_at").isNotNull())
+    return (distinct_payments(raw.where(F.col("paid_at").isNotNull()))
             .select("pay_id", "uno", "paid_at", "ingested_at", delay.alias("delay_hours"))
             .where(F.col("delay_hours") > hours))
 
@@ -169,7 +169,7 @@ def payments_without_profile(raw: DataFrame, people: DataFrame) -> DataFrame:
     Records are reduced to one row per user before the join, so the join
     sees no hot key.
     """
-    per_user = (distinct_payments(raw).where(F.col("uno").isNotNull()).groupBy("uno")
+    per_user = (distinct_payments(raw.where(F.col("uno").isNotNull())).groupBy("uno")
                 .agg(F.count("*").alias("n_payments"), F.min("paid_at").alias("first_paid_at")))
     return per_user.join(people.select("uno"), "uno", "left_anti")
 

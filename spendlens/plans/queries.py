@@ -34,7 +34,8 @@ def spend_profiles(spark, base):
 
 
 def category_sums(spark, base):
-    return payments.category_sums(payments.distinct_payments(_t(spark, base, "pay_history")))
+    raw = _t(spark, base, "pay_history").where(F.col("uno").isNotNull())
+    return payments.category_sums(payments.distinct_payments(raw))
 
 
 def ingest_payments(spark, base):

@@ -75,27 +75,29 @@ def daily_category_spend_stream(spark: SparkSession, base: str, work: str,
     """Daily spend per category, closing each day after the lateness allowance.
 
     A record counts when it arrived at most ``lateness_hours`` after it was
-    made; later records go to a side table instead.  Day windows are kept in
-    state until the event-time watermark (``lateness_hours`` behind the
-    newest payment) passes them.  Returns ``(daily, too_late)``.
+    made; later records go to a side table instead.  The rule is applied
+    per record, from its own two timestamps, so the result does not depend
+    on how records are spread over micro-batches: a day is final once the
+    arrival clock is ``lateness_hours`` past its end.  The aggregation state
+    holds one row per day and category, so it stays small without a
+    watermark; seen ``pay_id`` values are kept to count repeats once.
+    Returns ``(daily, too_late)``.
     """
     src = stream_table(spark, base, "pay_history")
     delay = hours_between(F.col("paid_at"), F.col("ingested_at"))
     records = (src.where(F.col("paid_at").isNotNull())
                .withColumn("too_late", F.coalesce(delay > lateness_hours, F.lit(False))))
-    on_time = (records.where(~F.col("too_late"))
-               .withWatermark("paid_at", f"{lateness_hours} hours")
-               .dropDuplicatesWithinWatermark(["pay_id"]))
-    long = on_time.unpivot(["pay_id", "paid_at"], list(CATEGORIES), "category", "amount")
-    daily = (long.groupBy(F.window("paid_at", "1 day").alias("w"), "category")
+    on_time = records.where(~F.col("too_late")).dropDuplicates(["pay_id"])
+    long = on_time.select("pay_id", utc_date(F.col("paid_at")).alias("day"),
+                          F.inline(F.array(*[F.struct(F.lit(c).alias("category"), F.col(c).alias("amount"))
+                                             for c in CATEGORIES])))
+    daily = (long.groupBy("day", "category")
              .agg(F.sum("amount").alias("amount"),
                   F.count_if(F.col("amount") > 0).alias("n_payments")))
     out = f"{work}/daily_spend"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(utc_date(F.col("w.start")).alias("day"), "category", "amount",
-                            "n_payments")
-        changelog.write_batch(rows, out, batch_id)
+        changelog.write_batch(batch, out, batch_id)
 
     late_out = f"{work}/too_late"
     late = records.where(F.col("too_late")).drop("too_late").dropDuplicates(["pay_id"])
