@@ -143,3 +143,22 @@ def rating_lists(pairs: DataFrame, by: str = "source", item: str = "target") ->
     entries = F.sort_array(F.collect_list(F.struct(F.col(item).alias(item), F.col("rate"))))
     return (pairs.groupBy(by).agg(entries.alias("items"))
             .withColumn("n_items", F.size("items").cast("bigint")))
+
+
+def upsert_latest(current: DataFrame, raw: DataFrame) -> DataFrame:
+    """Add raw ratings to a table of each rater's latest rating per pair.
+
+    ``current`` has the columns of :func:`latest_rater_ratings`.  A rating
+    older than the stored one, or a repeated ``rating_id``, changes nothing,
+    so the result equals reducing all ratings at once.
+    """
+    valid, _ = clean_ratings(raw)
+    fresh = latest_rater_ratings(valid)
+    both = current.unionByName(fresh)
+    return (both.groupBy("rater_uno", "source", "target")
+            .agg(F.max_by("rate", "version").alias("rate"), F.max("version").alias("version")))
+
+
+def flatten_lists(lists: DataFrame, by: str = "source", item: str = "target") -> DataFrame:
+    """Per-source lists back to ``(source, target, rate)`` rows."""
+    return lists.select(by, F.inline("items")).select(by, item, "rate")
