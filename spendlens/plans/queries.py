@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.categories import CATEGORIES
+from ..functions.types import clean_code
 from ..operators import bank, bayes, classify, collab, evaluation, payments, places, products
 from ..operators import profiles as prof
 from ..operators import ratings
@@ -228,7 +229,6 @@ def _predicted_profiles(spark, base):
 
 def declared_vs_predicted(spark, base):
     people, _, pred = _predicted_profiles(spark, base)
-    from ..functions.types import clean_code
     joined = people.select("uno", clean_code(F.col("u_mbti")).alias("declared")).join(pred, "uno")
     return (joined.groupBy("declared", F.col("pay_mbti").alias("predicted"))
             .agg(F.count("*").alias("n_users")))
@@ -324,7 +324,7 @@ def product_coverage_by_job(spark, base):
 
 
 def describe_user_types(spark, base):
-    return products.describe_user_types(_t(spark, base, "person_info"), _t(spark, base, "mbti_desc"))
+    return prof.describe_user_types(_t(spark, base, "person_info"), _t(spark, base, "mbti_desc"))
 
 
 # --- streams ------------------------------------------------------------------

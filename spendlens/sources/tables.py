@@ -7,6 +7,8 @@ so a file whose column types disagree fails instead of being coerced.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from .schemas import TABLES
@@ -41,10 +43,7 @@ def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigge
     stream source expects a folder or a pattern.
     """
     path = table_path(base, name)
-    pattern = path[:-1] + "[" + path[-1] + "]"
-    import os
-    if os.path.isdir(path):
-        pattern = path
+    pattern = path if os.path.isdir(path) else path[:-1] + "[" + path[-1] + "]"
     return (spark.readStream.schema(TABLES[name])
             .option("maxFilesPerTrigger", max_files_per_trigger)
             .option("latestFirst", "false")

@@ -9,10 +9,7 @@ the largest version (the batch id, or a column such as a timestamp).
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from ..operators.reshape import latest_per_key
@@ -78,16 +75,9 @@ def latest_complete_version(spark: SparkSession, folder: str) -> str | None:
     return best[1] if best else None
 
 
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def run_to_end(query) -> None:
     """Wait for an ``availableNow`` query and re-raise its failure, if any."""
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
-
-__all__ = ["batch_path", "write_batch", "read_batches", "read_current", "mark_complete",
-           "latest_complete_version", "run_to_end", "local_path", "os"]

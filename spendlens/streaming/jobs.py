@@ -39,10 +39,6 @@ def _start(stream_df: DataFrame, name: str, work: str, handler=None, mode: str =
 
 # --- spend shares -----------------------------------------------------------
 
-SUMS_SCHEMA = StructType([StructField("uno", LongType())] +
-                         [StructField(c, LongType()) for c in CATEGORIES])
-
-
 def spend_profiles_stream(spark: SparkSession, base: str, work: str,
                           available_now: bool = True) -> DataFrame:
     """Maintain per-user spend shares as payment files arrive.
