@@ -56,18 +56,34 @@ def rows_of(records, digits: int = 6):
     return sorted((tuple(norm(x, digits) for x in r) for r in records), key=repr)
 
 
+def _close(a, b, rel: float = 1e-9, abs_tol: float = 1e-12) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return a == b or math.isclose(a, b, rel_tol=rel, abs_tol=abs_tol)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel, abs_tol) for x, y in zip(a, b))
+    return a == b
+
+
 def compare(spark_df, con, sql: str, digits: int = 6):
-    """Return ``(ok, message)`` for one query."""
+    """Return ``(ok, message)`` for one query.
+
+    Rows are matched after sorting on a rounded form; values then have to
+    agree to a relative 1e-9, so summation order does not matter.
+    """
     got = spark_df.collect()
     rel = con.sql(sql)
     want_cols = rel.columns
     want = rel.fetchall()
     if list(spark_df.columns) != list(want_cols):
         return False, f"columns {spark_df.columns} != {want_cols}"
-    a, b = rows_of(got, digits), rows_of(want, digits)
-    if len(a) != len(b):
-        return False, f"row count {len(a)} != {len(b)}"
-    diff = [(x, y) for x, y in zip(a, b) if x != y]
+    if len(got) != len(want):
+        return False, f"row count {len(got)} != {len(want)}"
+
+    def keyed(records):
+        full = [tuple(norm(x, 17) for x in r) for r in records]
+        return sorted(full, key=lambda r: repr(tuple(norm(x, digits - 2) for x in r)))
+    a, b = keyed(got), keyed(want)
+    diff = [(x, y) for x, y in zip(a, b) if not _close(x, y)]
     if diff:
         return False, f"{len(diff)} differing rows, e.g. {diff[0]}"
     return True, f"{len(a)} rows"
