@@ -248,6 +248,15 @@ def pay_type_changes(spark, base):
     return joined.where(~F.col("old_pay_mbti").eqNullSafe(F.col("new_pay_mbti")))
 
 
+def monthly_spend_types(spark, base):
+    shares = payments.monthly_spend_profiles(_t(spark, base, "pay_history"))
+    return classify.predict_monthly_types(shares, fit_spend_classifier(spark, base))
+
+
+def spend_type_stability(spark, base):
+    return classify.type_stability(monthly_spend_types(spark, base))
+
+
 def export_nb_model_document(spark, base):
     accepted, _ = bayes.parse_examples(_t(spark, base, "pay_examples"))
     counts = bayes.counts_from_prototypes(_t(spark, base, "pay_prototypes"))
@@ -297,6 +306,11 @@ def payments_to_place_scores(spark, base):
     return run(spark, base)
 
 
+def place_reach(spark, base):
+    return places.place_reach(_t(spark, base, "person_info"), _affinities(spark, base),
+                              _t(spark, base, "place"))
+
+
 def station_supply_demand(spark, base):
     return places.station_supply_demand(_t(spark, base, "person_info"), _t(spark, base, "place"))
 
