@@ -10,6 +10,7 @@ the largest version (the batch id, or a column such as a timestamp).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from ..operators.reshape import latest_per_key
@@ -32,11 +33,22 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """All batch rows with their ``batch_id``; empty when nothing was written."""
+    """All batch rows with their ``batch_id``; empty when nothing was written.
+
+    When a compacted snapshot exists, its rows stand for every batch up to
+    it (with that batch id) and only later batch folders are read.
+    """
     full = StructType(schema.fields + [StructField("batch_id", LongType(), True)])
+    snapshot = latest_complete_version(spark, f"{path.rstrip('/')}_compacted", prefix="upto=")
     if not _exists(spark, path):
         return spark.createDataFrame([], full)
-    return spark.read.schema(full).parquet(path)
+    batches = spark.read.schema(full).parquet(path)
+    if snapshot is None:
+        return batches
+    upto = int(snapshot.rstrip("/").rsplit("=", 1)[1])
+    base = (spark.read.schema(schema).parquet(snapshot)
+            .withColumn("batch_id", F.lit(upto).cast("long")))
+    return base.unionByName(batches.where(F.col("batch_id") > upto))
 
 
 def read_current(spark: SparkSession, path: str, schema: StructType, keys: list[str],
@@ -47,6 +59,26 @@ def read_current(spark: SparkSession, path: str, schema: StructType, keys: list[
     return latest_per_key(rows, keys, order).select(*[f.name for f in schema.fields])
 
 
+def compact(spark: SparkSession, path: str, schema: StructType, keys: list[str],
+            version: list[str] | None = None) -> str | None:
+    """Write the current table as a snapshot standing for all batches so far.
+
+    The snapshot goes to ``<path>_compacted/upto=<last batch>`` and is marked
+    complete last, so readers switch to it only once it is whole.  Batch
+    folders are left in place; readers skip the ones it covers.
+    """
+    rows = read_batches(spark, path, schema)
+    last = rows.agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return None
+    order = version or ["batch_id"]
+    current = latest_per_key(rows, keys, order).select(*[f.name for f in schema.fields])
+    out = f"{path.rstrip('/')}_compacted/upto={last}"
+    current.write.mode("overwrite").parquet(out)
+    mark_complete(spark, out)
+    return out
+
+
 def mark_complete(spark: SparkSession, path: str) -> None:
     """Write an empty ``_COMPLETE`` marker into a finished folder."""
     jvm = spark.sparkContext._jvm
@@ -55,8 +87,8 @@ def mark_complete(spark: SparkSession, path: str) -> None:
     fs.create(hpath, True).close()
 
 
-def latest_complete_version(spark: SparkSession, folder: str) -> str | None:
-    """Path of the newest ``v=<n>`` sub-folder holding a ``_COMPLETE`` marker."""
+def latest_complete_version(spark: SparkSession, folder: str, prefix: str = "v=") -> str | None:
+    """Path of the newest ``<prefix><n>`` sub-folder holding a ``_COMPLETE`` marker."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(folder)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -65,11 +97,11 @@ def latest_complete_version(spark: SparkSession, folder: str) -> str | None:
     best = None
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
-        if not name.startswith("v="):
+        if not name.startswith(prefix):
             continue
         marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_COMPLETE")
         if fs.exists(marker):
-            n = int(name[2:])
+            n = int(name[len(prefix):])
             if best is None or n > best[0]:
                 best = (n, status.getPath().toString())
     return best[1] if best else None

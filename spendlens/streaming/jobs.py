@@ -113,7 +113,7 @@ def daily_category_spend_stream(spark: SparkSession, base: str, work: str,
 # --- pair ratings -----------------------------------------------------------
 
 def cf_update_stream(spark: SparkSession, base: str, work: str,
-                     available_now: bool = True) -> DataFrame:
+                     available_now: bool = True, compact_every: int = 10) -> DataFrame:
     """Upsert each rater's latest valid rating per pair as ratings arrive.
 
     Per micro-batch: invalid ratings go to quarantine with a reason; each
@@ -122,6 +122,8 @@ def cf_update_stream(spark: SparkSession, base: str, work: str,
     resolved change table and written as version ``v=<batch>``, marked
     complete last.  The resolution keeps the latest ``(rated_at,
     rating_id)``, so a rating arriving after a newer one never replaces it.
+    Every ``compact_every`` batches the change table is compacted, so each
+    batch reads one snapshot plus the batches after it.
     """
     src = stream_table(spark, base, "type_ratings")
     latest_path, quarantine, pairs_dir, pop_dir = (f"{work}/rater_latest", f"{work}/rating_quarantine",
@@ -135,6 +137,8 @@ def cf_update_stream(spark: SparkSession, base: str, work: str,
         valid, bad = ratings.clean_ratings(batch)
         changelog.write_batch(bad, quarantine, batch_id)
         changelog.write_batch(ratings.latest_rater_ratings(valid), latest_path, batch_id)
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            changelog.compact(spark, latest_path, schema, ["rater_uno", "source", "target"], ["version"])
         current = changelog.read_current(spark, latest_path, schema,
                                          ["rater_uno", "source", "target"], ["version"])
         pairs = ratings.pairs_from_latest(current)

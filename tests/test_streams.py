@@ -81,3 +81,11 @@ def test_profile_upsert_stream(spark, src, tmp_path):
     dest, got = _stream_twice(spark, src, tmp_path, "profile_updates", jobs.profile_upsert_stream,
                               copies=("person_info",))
     assert rows_of(got.collect()) == rows_of(queries.profile_upsert(spark, dest).collect())
+
+
+def test_cf_stream_with_compaction(spark, src, tmp_path):
+    def run(s, d, w):
+        return jobs.cf_update_stream(s, d, w, compact_every=1)
+    dest, got = _stream_twice(spark, src, tmp_path, "type_ratings", run)
+    assert os.path.isdir(str(tmp_path / "work" / "rater_latest_compacted"))
+    assert rows_of(got.collect()) == rows_of(queries.type_pair_ratings(spark, dest).collect())
