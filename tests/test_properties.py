@@ -1,5 +1,7 @@
 """Laws the jobs must obey, checked on the small table folder."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -101,3 +103,28 @@ def test_eligible_products_broadcast_the_catalogue(spark, small):
     plan = _plan(products.eligible_products(read_table(spark, small, "person_info"),
                                            read_table(spark, small, "product")))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def _query_names():
+    import inspect
+    return sorted(n for n, f in inspect.getmembers(queries, inspect.isfunction)
+                  if not n.startswith("_") and f.__module__ == queries.__name__
+                  and not n.endswith("_stream"))
+
+
+@pytest.mark.parametrize("name", _query_names())
+def test_query_plan_shape(spark, small, name):
+    """No Python evaluation or product joins anywhere; the only window without
+    a partition key ranks the (at most 16) popularity rows."""
+    df = getattr(queries, name)(spark, small)
+    plan = _plan(df)
+    for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+        assert bad not in plan, f"{name} plans {bad}"
+    logical = df._jdf.queryExecution().optimizedPlan().toString()
+    for line in logical.splitlines():
+        if "Window [" not in line or "WindowGroupLimit" in line:
+            continue
+        partitioned = re.search(r"AS [\w`]+#\d+\], \[[^\]]*\], \[", line)
+        if not partitioned:
+            assert re.search(r"\], \[play#\d+ DESC", line), \
+                f"{name} has an unpartitioned window: {line.strip()[-200:]}"
