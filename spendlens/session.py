@@ -37,16 +37,18 @@ def get_session(app_name: str = "spendlens", master: str | None = None,
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
-    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Only when neither is set, as in local tests, a fresh local folder is made
-    and registered as the checkpoint folder.
+    Taken from the context's checkpoint folder, or from ``spark.checkpoint.dir``
+    (registered with the context if it was not yet).  Only when neither is
+    set, as in local tests, a fresh local folder is made and registered.
     """
-    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if configured:
+        sc.setCheckpointDir(configured)
+        return sc.getCheckpointDir().rstrip("/")
     local = tempfile.mkdtemp(prefix="spendlens-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir().rstrip("/")
