@@ -5,7 +5,7 @@ its progress in a checkpoint under ``work``, and can be stopped and started
 again: offsets are committed only after a micro-batch's output is written,
 and outputs are keyed by batch id so a replayed batch replaces itself.
 With ``available_now`` the job processes what is there and returns the
-current table.
+current table; otherwise it keeps running until the query is stopped.
 """
 
 from __future__ import annotations
@@ -157,19 +157,13 @@ def cf_update_stream(spark: SparkSession, base: str, work: str,
 
 # --- naive Bayes model ------------------------------------------------------
 
-def nb_update_stream(spark: SparkSession, base: str, work: str,
-                     available_now: bool = True) -> DataFrame:
-    """Keep the spend-type model current as labelled examples arrive.
+def nb_batch_handler(spark: SparkSession, seed: bayes.NBCounts, work: str):
+    """The micro-batch step of :func:`nb_update_stream`.
 
-    Each micro-batch writes its own count deltas (summed weights per label
-    and feature, example counts per label) under its batch id, so a replay
-    replaces rather than adds.  The model version ``v=<batch>`` is the
-    prototype counts plus all deltas so far, written and then marked
-    complete.  Rejected examples go to quarantine with a reason.
+    Writes the batch's rejected examples and count deltas under its batch
+    id (a replay replaces them), then the model version built from the
+    prototype counts and all deltas so far, marked complete last.
     """
-    protos = read_table(spark, base, "pay_prototypes")
-    seed = bayes.counts_from_prototypes(protos)
-    src = stream_table(spark, base, "pay_examples")
     w_path, n_path, quarantine, models = (f"{work}/nb_weight_deltas", f"{work}/nb_label_deltas",
                                           f"{work}/example_quarantine", f"{work}/nb_models")
     w_schema = StructType([StructField("label", StringType()), StructField("feature", StringType()),
@@ -188,11 +182,31 @@ def nb_update_stream(spark: SparkSession, base: str, work: str,
         bayes.fit(seed.union(so_far)).write.mode("overwrite").parquet(model_v)
         changelog.mark_complete(spark, model_v)
 
+    return handle
+
+
+def current_nb_model(spark: SparkSession, work: str) -> DataFrame | None:
+    """The newest complete model version under ``work``, if any."""
+    version = changelog.latest_complete_version(spark, f"{work}/nb_models")
+    return spark.read.parquet(version) if version else None
+
+
+def nb_update_stream(spark: SparkSession, base: str, work: str,
+                     available_now: bool = True) -> DataFrame:
+    """Keep the spend-type model current as labelled examples arrive.
+
+    Each micro-batch writes its own count deltas (summed weights per label
+    and feature, example counts per label) under its batch id, so a replay
+    replaces rather than adds.  The model version ``v=<batch>`` is the
+    prototype counts plus all deltas so far, written and then marked
+    complete.  Rejected examples go to quarantine with a reason.
+    """
+    seed = bayes.counts_from_prototypes(read_table(spark, base, "pay_prototypes"))
+    src = stream_table(spark, base, "pay_examples")
+    handle = nb_batch_handler(spark, seed, work)
     changelog.run_to_end(_start(src, "examples", work, handle, "append", available_now))
-    version = changelog.latest_complete_version(spark, models)
-    if version is None:
-        return bayes.fit(seed)
-    return spark.read.parquet(version)
+    model = current_nb_model(spark, work)
+    return model if model is not None else bayes.fit(seed)
 
 
 # --- profile upserts --------------------------------------------------------

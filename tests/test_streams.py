@@ -89,3 +89,27 @@ def test_cf_stream_with_compaction(spark, src, tmp_path):
     dest, got = _stream_twice(spark, src, tmp_path, "type_ratings", run)
     assert os.path.isdir(str(tmp_path / "work" / "rater_latest_compacted"))
     assert rows_of(got.collect()) == rows_of(queries.type_pair_ratings(spark, dest).collect())
+
+
+def test_replayed_bayes_batch_counts_once(spark, data_root, tmp_path):
+    from spendlens.operators import bayes
+    from spendlens.sources.tables import read_table
+    small = os.path.join(data_root, "sf0.001")
+    seed = bayes.counts_from_prototypes(read_table(spark, small, "pay_prototypes"))
+    examples = read_table(spark, small, "pay_examples")
+    first, second = examples.randomSplit([0.5, 0.5], seed=5)
+    work = str(tmp_path / "nb")
+    handle = jobs.nb_batch_handler(spark, seed, work)
+    handle(first, 0)
+    handle(second, 1)
+    handle(second, 1)  # the same micro-batch delivered again after a failure
+    got = jobs.current_nb_model(spark, work)
+    assert rows_of(got.collect()) == rows_of(queries.nb_update_batch(spark, small).collect())
+
+
+def test_table_sources_resolve_views(spark, data_root):
+    from spendlens.sources.tables import read_source, read_table
+    small = os.path.join(data_root, "sf0.001")
+    read_table(spark, small, "product").createOrReplaceTempView("catalogue_view")
+    assert read_source(spark, "table:catalogue_view", "product").count() == \
+        read_source(spark, small, "product").count()
