@@ -88,3 +88,27 @@ def test_model_tables_save_and_load(spark, small, tmp_path):
     models.save_model({"nb": model}, str(tmp_path / "m"))
     back = models.load_model(spark, str(tmp_path / "m"), ["nb"])["nb"]
     assert rows_of(back.collect()) == rows_of(model.collect())
+
+
+def test_append_records_casts_to_the_table(spark, tmp_path):
+    from spendlens.sources.schemas import PERSON_INFO
+    path = str(tmp_path / "people")
+    rows = spark.createDataFrame([(5, "1", "INTJ")], "uno int, is_lessor string, u_mbti string")
+    files.append_records(rows, PERSON_INFO, path)
+    files.append_records(rows, PERSON_INFO, path)
+    back = spark.read.parquet(path)
+    assert back.count() == 2 and back.schema == PERSON_INFO
+
+
+def test_record_matching_and_lookup(spark):
+    from spendlens.operators import profiles
+    table = spark.createDataFrame([("a", "x"), ("b", "y")], "id string, secret string")
+    # made-up credentials for the test
+    probes = spark.createDataFrame([("a", "x"), ("a", "wrong"), (None, None), ("c", "z")],
+                                   "id string, secret string")
+    hit, miss = profiles.match_records(probes, table, ["id", "secret"])
+    assert [tuple(r) for r in hit.collect()] == [("a", "x")]
+    assert miss.count() == 3
+    people = spark.createDataFrame([(1, "A"), (2, "B"), (3, "C")], "uno long, u_mbti string")
+    wanted = spark.createDataFrame([(2,), (2,), (9,)], "uno long")
+    assert [tuple(r) for r in profiles.lookup_users(people, wanted, ["u_mbti"]).collect()] == [(2, "B")]
