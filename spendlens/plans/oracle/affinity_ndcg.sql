@@ -1,4 +1,4 @@
--- affinity_ndcg: reference statement of the query's result over the raw tables.
+-- affinity_ndcg: independent SQL statement of the query's result over the raw tables.
 WITH r AS (SELECT *, CASE WHEN upper(trim(source_mbti)) IN ('ENFJ','ENFP','ENTJ','ENTP','ESFJ','ESFP','ESTJ','ESTP','INFJ','INFP','INTJ','INTP','ISFJ','ISFP','ISTJ','ISTP') THEN upper(trim(source_mbti)) END AS source, CASE WHEN upper(trim(target_mbti)) IN ('ENFJ','ENFP','ENTJ','ENTP','ESFJ','ESFP','ESTJ','ESTP','INFJ','INFP','INTJ','INTP','ISFJ','ISFP','ISTJ','ISTP') THEN upper(trim(target_mbti)) END AS target FROM type_ratings),
 v AS (SELECT * FROM r WHERE source IS NOT NULL AND target IS NOT NULL AND rate IS NOT NULL AND NOT isnan(rate) AND rate BETWEEN 1 AND 5),
 latest AS (SELECT * FROM v QUALIFY row_number() OVER (PARTITION BY rater_uno, source, target ORDER BY rated_at DESC, rating_id DESC) = 1),

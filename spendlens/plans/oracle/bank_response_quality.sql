@@ -1,4 +1,4 @@
--- bank_response_quality: reference statement of the query's result over the raw tables.
+-- bank_response_quality: independent SQL statement of the query's result over the raw tables.
 WITH b AS (SELECT * FROM bank_responses WHERE kind = 'balance' AND json_valid(payload) AND json_type(payload) = 'OBJECT'
   AND json_type(payload, '$.dataHeader.resultCode') = 'VARCHAR' AND json_extract_string(payload, '$.dataHeader.resultCode') = '0000'),
 bx AS (SELECT response_id, uno, fetched_at, json_extract_string(payload, '$.dataBody."고객명"') AS customer_name,

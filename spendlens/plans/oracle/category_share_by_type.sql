@@ -1,4 +1,4 @@
--- category_share_by_type: reference statement of the query's result over the raw tables.
+-- category_share_by_type: independent SQL statement of the query's result over the raw tables.
 WITH p AS (SELECT * FROM pay_history QUALIFY row_number() OVER (PARTITION BY pay_id ORDER BY ingested_at) = 1),
 s AS (SELECT uno, sum(shopping) AS shopping, sum(beauty) AS beauty, sum(transport) AS transport, sum(food) AS food, sum(edu) AS edu, sum(health) AS health, sum(culture) AS culture, sum(utility) AS utility, sum(family) AS family, sum(etc) AS etc FROM p WHERE uno IS NOT NULL GROUP BY uno),
 shares AS (SELECT uno, CASE WHEN total <> 0 THEN shopping::DOUBLE / total::DOUBLE END AS shopping, CASE WHEN total <> 0 THEN beauty::DOUBLE / total::DOUBLE END AS beauty, CASE WHEN total <> 0 THEN transport::DOUBLE / total::DOUBLE END AS transport, CASE WHEN total <> 0 THEN food::DOUBLE / total::DOUBLE END AS food, CASE WHEN total <> 0 THEN edu::DOUBLE / total::DOUBLE END AS edu, CASE WHEN total <> 0 THEN health::DOUBLE / total::DOUBLE END AS health, CASE WHEN total <> 0 THEN culture::DOUBLE / total::DOUBLE END AS culture, CASE WHEN total <> 0 THEN utility::DOUBLE / total::DOUBLE END AS utility, CASE WHEN total <> 0 THEN family::DOUBLE / total::DOUBLE END AS family, CASE WHEN total <> 0 THEN etc::DOUBLE / total::DOUBLE END AS etc FROM (SELECT *, shopping + beauty + transport + food + edu + health + culture + utility + family + etc AS total FROM s) x), long_shares AS (SELECT uno, feature, value FROM (SELECT * FROM shares WHERE shopping IS NOT NULL) UNPIVOT (value FOR feature IN (shopping, beauty, transport, food, edu, health, culture, utility, family, etc))), sig_in AS (SELECT uno, feature, value, printf('%.39e', abs(value)) AS s FROM long_shares),

@@ -1,4 +1,4 @@
--- extract_credit_records: reference statement of the query's result over the raw tables.
+-- extract_credit_records: independent SQL statement of the query's result over the raw tables.
 WITH c AS (SELECT * FROM bank_responses WHERE kind = 'credit' AND json_valid(payload) AND json_type(payload) = 'OBJECT'),
 cx AS (SELECT response_id, uno, fetched_at,
   CASE WHEN regexp_full_match(json_extract_string(payload, '$.standard_date'), '[0-9]{4}\.[0-9]{2}\.[0-9]{2}') THEN CAST(try_strptime(json_extract_string(payload, '$.standard_date'), '%Y.%m.%d') AS DATE) END AS standard_date,

@@ -1,4 +1,4 @@
--- parse_example_features: reference statement of the query's result over the raw tables.
+-- parse_example_features: independent SQL statement of the query's result over the raw tables.
 WITH ex AS (SELECT example_id, CASE WHEN upper(trim(s_mbti)) IN ('ENFJ','ENFP','ENTJ','ENTP','ESFJ','ESFP','ESTJ','ESTP','INFJ','INFP','INTJ','INTP','ISFJ','ISFP','ISTJ','ISTP') THEN upper(trim(s_mbti)) END AS label, d FROM pay_examples),
 ok AS (SELECT * FROM ex WHERE label IS NOT NULL AND json_valid(d) AND json_type(d) = 'OBJECT'),
 kv AS (SELECT example_id, label, unnest(json_keys(d)) AS k, d FROM ok),

@@ -1,4 +1,4 @@
--- parse_stored_tendencies: reference statement of the query's result over the raw tables.
+-- parse_stored_tendencies: independent SQL statement of the query's result over the raw tables.
 WITH o AS (SELECT uno, pay_tendency FROM person_info WHERE json_valid(pay_tendency) AND json_type(pay_tendency) = 'OBJECT'),
 k AS (SELECT uno, unnest(json_keys(pay_tendency)) AS feature, pay_tendency FROM o),
 v AS (SELECT uno, feature, trim(json_extract_string(pay_tendency, '$."' || feature || '"')) AS txt FROM k)

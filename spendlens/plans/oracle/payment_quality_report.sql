@@ -1,4 +1,4 @@
--- payment_quality_report: reference statement of the query's result over the raw tables.
+-- payment_quality_report: independent SQL statement of the query's result over the raw tables.
 WITH p AS (SELECT * FROM pay_history QUALIFY row_number() OVER (PARTITION BY pay_id ORDER BY ingested_at) = 1),
 f AS (SELECT p.*, pi.uno AS known FROM p LEFT JOIN (SELECT DISTINCT uno FROM person_info) pi ON pi.uno = p.uno)
 SELECT 'repeated_delivery' AS reason, (SELECT count(*) FROM pay_history) - (SELECT count(DISTINCT pay_id) FROM pay_history) AS n

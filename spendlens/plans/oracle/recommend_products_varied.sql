@@ -1,4 +1,4 @@
--- recommend_products_varied: reference statement of the query's result over the raw tables.
+-- recommend_products_varied: independent SQL statement of the query's result over the raw tables.
 SELECT u.uno, CAST(pk.pick AS INT) AS pick, pk.prod_id, pk.prod_category FROM (SELECT * FROM person_info WHERE uno % 6 = 0 AND ((uno // 6) % 2 = 0) = true) u
   JOIN (WITH c AS (SELECT *, coalesce(prod_category = 0, false) AS loan FROM product WHERE favor_job_category IS NOT NULL),
 k AS (SELECT * FROM c QUALIFY row_number() OVER (PARTITION BY favor_job_category, loan ORDER BY prod_id DESC NULLS LAST, prod_id) <= CASE WHEN loan THEN 2 ELSE 1 END),

@@ -32,7 +32,7 @@ def generate_payments(spark: SparkSession, n_rows: int, n_users: int = 100, seed
 
 def generate_answers(spark: SparkSession, n_users: int = 10, n_questions: int = 15,
                      n_choices: int = 4, seed: int = 42) -> DataFrame:
-    """Survey answers: users ``1..n_users`` with answers ``0..n_choices-1``."""
+    """Questionnaire answers: users ``1..n_users``, answers ``0..n_choices-1``."""
     base = spark.range(1, n_users + 1)
     return base.select(F.col("id").alias("uno"),
                        *[_uniform(seed, f"no_{q}", n_choices).cast("int").alias(f"no_{q}")
