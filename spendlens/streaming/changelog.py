@@ -79,6 +79,29 @@ def compact(spark: SparkSession, path: str, schema: StructType, keys: list[str],
     return out
 
 
+def compact_sums(spark: SparkSession, path: str, schema: StructType, keys: list[str],
+                 values: list[str]) -> str | None:
+    """Snapshot of an additive delta table: ``values`` summed per key.
+
+    Written to ``<path>_compacted/upto=<last batch>`` and marked complete
+    last, like :func:`compact`.
+    """
+    rows = read_batches(spark, path, schema)
+    last = rows.agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return None
+    summed = rows.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
+    out = f"{path.rstrip('/')}_compacted/upto={last}"
+    summed.select(*[f.name for f in schema.fields]).write.mode("overwrite").parquet(out)
+    mark_complete(spark, out)
+    return out
+
+
+def due(batch_id: int, every: int) -> bool:
+    """Whether a batch should compact: every ``every`` batches, never the first."""
+    return bool(every) and batch_id > 0 and batch_id % every == 0
+
+
 def mark_complete(spark: SparkSession, path: str) -> None:
     """Write an empty ``_COMPLETE`` marker into a finished folder."""
     jvm = spark.sparkContext._jvm

@@ -40,7 +40,7 @@ def _start(stream_df: DataFrame, name: str, work: str, handler=None, mode: str =
 # --- spend shares -----------------------------------------------------------
 
 def spend_profiles_stream(spark: SparkSession, base: str, work: str,
-                          available_now: bool = True) -> DataFrame:
+                          available_now: bool = True, compact_every: int = 10) -> DataFrame:
     """Maintain per-user spend shares as payment files arrive.
 
     Seen ``pay_id`` values and per-user category sums live in the streaming
@@ -54,6 +54,8 @@ def spend_profiles_stream(spark: SparkSession, base: str, work: str,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         changelog.write_batch(shares_from_sums(batch, ["uno"]), out, batch_id)
+        if changelog.due(batch_id, compact_every):
+            changelog.compact(spark, out, SPEND_SHARES, ["uno"])
 
     changelog.run_to_end(_start(sums, "spend_shares", work, handle, "update", available_now))
     return changelog.read_current(spark, out, SPEND_SHARES, ["uno"])
@@ -137,7 +139,7 @@ def cf_update_stream(spark: SparkSession, base: str, work: str,
         valid, bad = ratings.clean_ratings(batch)
         changelog.write_batch(bad, quarantine, batch_id)
         changelog.write_batch(ratings.latest_rater_ratings(valid), latest_path, batch_id)
-        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+        if changelog.due(batch_id, compact_every):
             changelog.compact(spark, latest_path, schema, ["rater_uno", "source", "target"], ["version"])
         current = changelog.read_current(spark, latest_path, schema,
                                          ["rater_uno", "source", "target"], ["version"])
@@ -157,12 +159,13 @@ def cf_update_stream(spark: SparkSession, base: str, work: str,
 
 # --- naive Bayes model ------------------------------------------------------
 
-def nb_batch_handler(spark: SparkSession, seed: bayes.NBCounts, work: str):
+def nb_batch_handler(spark: SparkSession, seed: bayes.NBCounts, work: str, compact_every: int = 10):
     """The micro-batch step of :func:`nb_update_stream`.
 
     Writes the batch's rejected examples and count deltas under its batch
     id (a replay replaces them), then the model version built from the
-    prototype counts and all deltas so far, marked complete last.
+    prototype counts and all deltas so far, marked complete last.  Every
+    ``compact_every`` batches the deltas are summed into a snapshot.
     """
     w_path, n_path, quarantine, models = (f"{work}/nb_weight_deltas", f"{work}/nb_label_deltas",
                                           f"{work}/example_quarantine", f"{work}/nb_models")
@@ -176,6 +179,9 @@ def nb_batch_handler(spark: SparkSession, seed: bayes.NBCounts, work: str):
         delta = bayes.counts_from_examples(accepted)
         changelog.write_batch(delta.weights, w_path, batch_id)
         changelog.write_batch(delta.labels, n_path, batch_id)
+        if changelog.due(batch_id, compact_every):
+            changelog.compact_sums(spark, w_path, w_schema, ["label", "feature"], ["weight"])
+            changelog.compact_sums(spark, n_path, n_schema, ["label"], ["n_examples"])
         so_far = bayes.NBCounts(changelog.read_batches(spark, w_path, w_schema).drop("batch_id"),
                                 changelog.read_batches(spark, n_path, n_schema).drop("batch_id"))
         model_v = f"{models}/v={batch_id}"
@@ -192,7 +198,7 @@ def current_nb_model(spark: SparkSession, work: str) -> DataFrame | None:
 
 
 def nb_update_stream(spark: SparkSession, base: str, work: str,
-                     available_now: bool = True) -> DataFrame:
+                     available_now: bool = True, compact_every: int = 10) -> DataFrame:
     """Keep the spend-type model current as labelled examples arrive.
 
     Each micro-batch writes its own count deltas (summed weights per label
@@ -203,7 +209,7 @@ def nb_update_stream(spark: SparkSession, base: str, work: str,
     """
     seed = bayes.counts_from_prototypes(read_table(spark, base, "pay_prototypes"))
     src = stream_table(spark, base, "pay_examples")
-    handle = nb_batch_handler(spark, seed, work)
+    handle = nb_batch_handler(spark, seed, work, compact_every)
     changelog.run_to_end(_start(src, "examples", work, handle, "append", available_now))
     model = current_nb_model(spark, work)
     return model if model is not None else bayes.fit(seed)
@@ -212,7 +218,7 @@ def nb_update_stream(spark: SparkSession, base: str, work: str,
 # --- profile upserts --------------------------------------------------------
 
 def profile_upsert_stream(spark: SparkSession, base: str, work: str,
-                          available_now: bool = True) -> DataFrame:
+                          available_now: bool = True, compact_every: int = 10) -> DataFrame:
     """Apply profile submissions continuously; returns the merged profiles.
 
     Each micro-batch quarantines rejected submissions with the failing field
@@ -224,17 +230,20 @@ def profile_upsert_stream(spark: SparkSession, base: str, work: str,
     src = stream_table(spark, base, "profile_updates")
     subs, quarantine = f"{work}/profile_changes", f"{work}/profile_quarantine"
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        accepted, rejected = profiles.validate_submissions(batch)
-        changelog.write_batch(rejected, quarantine, batch_id)
-        changelog.write_batch(profiles.latest_submissions(accepted), subs, batch_id)
-
-    changelog.run_to_end(_start(src, "profiles", work, handle, "append", available_now))
     accepted_schema = StructType([StructField("update_id", LongType()), StructField("uno", LongType()),
                                   StructField("submitted_at", src.schema["submitted_at"].dataType)] +
                                  [StructField(n, PERSON_INFO[n].dataType) for n in
                                   ("is_lessor", "u_mbti", "favor_place_category", "favor_subway",
                                    "favor_price_low", "favor_price_high", "favor_price_method",
                                    "job_category")])
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        accepted, rejected = profiles.validate_submissions(batch)
+        changelog.write_batch(rejected, quarantine, batch_id)
+        changelog.write_batch(profiles.latest_submissions(accepted), subs, batch_id)
+        if changelog.due(batch_id, compact_every):
+            changelog.compact(spark, subs, accepted_schema, ["uno"], ["submitted_at", "update_id"])
+
+    changelog.run_to_end(_start(src, "profiles", work, handle, "append", available_now))
     changes = changelog.read_current(spark, subs, accepted_schema, ["uno"], ["submitted_at", "update_id"])
     return profiles.apply_submissions(people, changes)

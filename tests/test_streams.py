@@ -113,3 +113,20 @@ def test_table_sources_resolve_views(spark, data_root):
     read_table(spark, small, "product").createOrReplaceTempView("catalogue_view")
     assert read_source(spark, "table:catalogue_view", "product").count() == \
         read_source(spark, small, "product").count()
+
+
+@pytest.mark.parametrize("job,table,copies,batch_query", [
+    ("spend_profiles_stream", "pay_history", (), "spend_profiles"),
+    ("nb_update_stream", "pay_examples", ("pay_prototypes",), "nb_update_batch"),
+    ("profile_upsert_stream", "profile_updates", ("person_info",), "profile_upsert"),
+])
+def test_streams_with_compaction(spark, data_root, tmp_path, job, table, copies, batch_query):
+    src = os.path.join(data_root, "odd")
+    if not os.path.isdir(src):
+        pytest.skip("missing table folder")
+
+    def run(s, d, w):
+        return getattr(jobs, job)(s, d, w, compact_every=1)
+    dest, got = _stream_twice(spark, src, tmp_path, table, run, copies=copies)
+    assert any(name.endswith("_compacted") for name in os.listdir(tmp_path / "work"))
+    assert rows_of(got.collect()) == rows_of(getattr(queries, batch_query)(spark, dest).collect())
