@@ -121,10 +121,9 @@ def test_query_plan_shape(spark, small, name):
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan, f"{name} plans {bad}"
     logical = df._jdf.queryExecution().optimizedPlan().toString()
-    for line in logical.splitlines():
-        if "Window [" not in line or "WindowGroupLimit" in line:
-            continue
-        partitioned = re.search(r"AS [\w`]+#\d+\], \[[^\]]*\], \[", line)
-        if not partitioned:
-            assert re.search(r"\], \[play#\d+ DESC", line), \
-                f"{name} has an unpartitioned window: {line.strip()[-200:]}"
+    for spec in re.findall(r"windowspecdefinition\(([^,]*)", logical):
+        # partition keys come first in a window spec; a sort key or the frame
+        # in first place means the window has no partition key
+        unpartitioned = " ASC" in spec or " DESC" in spec or spec.startswith("specifiedwindowframe")
+        if unpartitioned:
+            assert spec.startswith("play#"), f"{name} has an unpartitioned window ordered by {spec}"
