@@ -130,3 +130,39 @@ def test_streams_with_compaction(spark, data_root, tmp_path, job, table, copies,
     dest, got = _stream_twice(spark, src, tmp_path, table, run, copies=copies)
     assert any(name.endswith("_compacted") for name in os.listdir(tmp_path / "work"))
     assert rows_of(got.collect()) == rows_of(getattr(queries, batch_query)(spark, dest).collect())
+
+
+def test_stream_side_tables(spark, data_root, tmp_path):
+    from pyspark.sql import functions as F
+    from spendlens.operators import bayes, profiles, ratings
+    from spendlens.sources.tables import read_table
+    src = os.path.join(data_root, "odd")
+    if not os.path.isdir(src):
+        pytest.skip("missing table folder")
+    dest = str(tmp_path / "tables")
+    os.makedirs(dest)
+    for name in ("pay_history", "type_ratings", "pay_examples", "profile_updates"):
+        _write_parts(src, dest, name, 0, PARTS)
+    for name in ("pay_prototypes", "person_info"):
+        _copy(src, dest, name)
+
+    _, late = jobs.daily_category_spend_stream(spark, dest, str(tmp_path / "w1"))
+    raw = read_table(spark, dest, "pay_history")
+    delay = (F.unix_micros("ingested_at") - F.unix_micros("paid_at")) / 3.6e9
+    want_late = raw.where(F.col("paid_at").isNotNull() & (delay > 72)).select("pay_id").distinct()
+    assert sorted(r[0] for r in late.select("pay_id").collect()) == sorted(r[0] for r in want_late.collect())
+
+    jobs.cf_update_stream(spark, dest, str(tmp_path / "w2"))
+    got = spark.read.parquet(str(tmp_path / "w2" / "rating_quarantine")).select("rating_id", "reason")
+    _, want = ratings.clean_ratings(read_table(spark, dest, "type_ratings"))
+    assert rows_of(got.dropDuplicates(["rating_id"]).collect()) == rows_of(want.select("rating_id", "reason").collect())
+
+    jobs.nb_update_stream(spark, dest, str(tmp_path / "w3"))
+    got = spark.read.parquet(str(tmp_path / "w3" / "example_quarantine")).select("example_id", "reason")
+    _, want = bayes.parse_examples(read_table(spark, dest, "pay_examples"))
+    assert rows_of(got.collect()) == rows_of(want.select("example_id", "reason").collect())
+
+    jobs.profile_upsert_stream(spark, dest, str(tmp_path / "w4"))
+    got = spark.read.parquet(str(tmp_path / "w4" / "profile_quarantine")).drop("batch_id")
+    _, want = profiles.validate_submissions(read_table(spark, dest, "profile_updates"))
+    assert rows_of(got.collect()) == rows_of(want.collect())
