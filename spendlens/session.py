@@ -63,16 +63,13 @@ def run_dir(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df):
-    """Compute ``df`` once into the shared folder and cut its lineage.
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
 
     Used for small intermediate tables that later stages read several times
     (the type-level rating tables, published affinities, updated profiles),
-    so they are neither recomputed per use nor lost with an executor.  The
-    table is written once as Parquet under the checkpoint folder and read
-    back, which costs one job (an eager ``checkpoint()`` computes twice) and
-    gives the optimizer file statistics for later join choices.
+    so they are neither recomputed per use nor lost with an executor.  A
+    reliable checkpoint was measured faster than writing and rereading a
+    Parquet table for these small tables.
     """
-    spark = df.sparkSession
-    path = f"{shared_dir(spark)}/materialized/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
