@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Rows that one task sorts together, on average.
-SHARD_ROWS = 50_000
+SHARD_ROWS = 10_000
 
 
 def rank_within(rows: DataFrame, group: Column, key: Column, stratum: Column | None = None) -> DataFrame:
