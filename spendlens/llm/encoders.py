@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Callable
 from functools import lru_cache
 
@@ -12,6 +13,9 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 # Distinct words whose ids a worker keeps; the memory is emptied beyond it.
 REMEMBERED_WORDS = 500_000
 
+# What may follow a word's letters without changing their ids.
+PUNCTUATION = string.punctuation.encode()
+
 
 def tokenizer_path(path: str) -> str:
     """``path`` itself, or a bare file name inside the folder TOKENIZER_DIR names."""
@@ -49,15 +53,22 @@ class _Words(dict):
         return found
 
     def _learn(self, new: set[bytes]) -> None:
-        ended = {w: stem for w in new if (stem := w.rstrip(b".,")) != w and stem.isalpha()}
+        ended = {}
+        for word in new:
+            stem = word.rstrip(PUNCTUATION)
+            # The dotted capital I becomes two characters in lower case, and the second is no letter.
+            if stem and stem != word and stem.decode("utf-8").isalpha() and "İ".encode() not in stem:
+                ended[word] = stem
         new = new.difference(ended)
         new = list(new.union(p for w, stem in ended.items() for p in (stem, w[len(stem):]) if p not in self))
         words = [w.decode("utf-8") for w in new]
         plain = self.model.normalizer.normalize_str(" ".join(words)).split(" ")
-        letters = [len(plain) == len(words) and p.isalpha() for p in plain]
+        if len(plain) != len(words):  # white space outside ASCII
+            plain = list(map(self.model.normalizer.normalize_str, words))
+        letters = [p.isalpha() for p in plain]
         if any(letters):
-            ids = np.asarray(self.bare.encode(" ".join(p for p, x in zip(plain, letters) if x),
-                                              add_special_tokens=False).ids, "<u4")
+            joined = " ".join(p for p, x in zip(plain, letters) if x)
+            ids = np.asarray(self.bare.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<u4")
             cuts, raw = (4 * np.flatnonzero(self.ends[ids]) + 4).tolist(), ids.tobytes()
             self.update(zip([w for w, x in zip(new, letters) if x], [raw[a:b] for a, b in zip([0, *cuts], cuts)]))
         rest = [w for w, x in zip(new, letters) if not x]
