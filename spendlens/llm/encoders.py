@@ -41,16 +41,21 @@ class _Words(dict):
         self.ends[[i for name, i in names.items() if name.endswith("</w>")]] = True
 
     def ids(self, texts: list[bytes]) -> list[bytes]:
-        found = []
+        joined = []
         for at in range(0, len(texts), 256):
-            words = [text.split() for text in texts[at:at + 256]]
             if len(self) > REMEMBERED_WORDS:
                 self.clear()
-            new = set().union(*words).difference(self)
+            words = [text.split() for text in texts[at:at + 256]]
+            found = [list(map(self.get, w)) for w in words]
+            gaps = [[k for k, ids in enumerate(f) if ids is None] if None in f else [] for f in found]
+            new = {w[k] for w, gap in zip(words, gaps) for k in gap}
             if new:
                 self._learn(new)
-            found += [b"".join(map(self.__getitem__, w)) for w in words]
-        return found
+            for w, f, gap in zip(words, found, gaps):
+                for k in gap:
+                    f[k] = self[w[k]]
+                joined.append(b"".join(f))
+        return joined
 
     def _learn(self, new: set[bytes]) -> None:
         ended = {}
