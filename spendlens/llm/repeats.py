@@ -23,7 +23,7 @@ from ..session import run_dir
 from .words import utf8
 
 MIN_BYTES = 200
-ANCHOR_BYTES = 16
+ANCHOR_BYTES = 32  # a power of two
 # Text that one transform covers; a single anchor's stretches may need more.
 TRANSFORM_BYTES = 1 << 20
 END = 0xFF  # a byte that UTF-8 never uses
@@ -41,9 +41,11 @@ def stretches(text: bytes, length: int = MIN_BYTES) -> tuple[np.ndarray, np.ndar
     """First position, number of positions and anchor of each stretch of a text's ``length``-byte strings."""
     if len(text) < length:
         return (np.zeros(0, np.int64),) * 3
-    eights = _eights(np.frombuffer(text, np.uint8))
-    low = eights[:-8] * np.uint64(0x9E3779B97F4A7C15) ^ eights[8:] * np.uint64(0xC2B2AE3D27D4EB4F)
-    low = every = (low ^ low >> np.uint64(31)) * np.uint64(0xD6E8FEB86659FD93)
+    every = _eights(np.frombuffer(text, np.uint8))
+    for half in (2 ** k for k in range(3, ANCHOR_BYTES.bit_length() - 1)):
+        every = every[:-half] * np.uint64(0x9E3779B97F4A7C15) ^ every[half:] * np.uint64(0xC2B2AE3D27D4EB4F)
+        every = (every ^ every >> np.uint64(31)) * np.uint64(0xD6E8FEB86659FD93)
+    low = every
     width, reach = length - ANCHOR_BYTES + 1, 1
     while 2 * reach <= width:
         low = np.minimum(low[:-reach], low[reach:])
@@ -120,46 +122,63 @@ def _runs(flags: np.ndarray) -> tuple[list[int], list[int]]:
     return edges[::2].tolist(), edges[1::2].tolist()
 
 
-def repeated_spans(docs: DataFrame, length: int = MIN_BYTES) -> DataFrame:
-    """``doc`` and its ``spans`` of repeated bytes, as structs of ``first`` and ``end``, which may overlap.
-
-    ``docs`` has ``doc``, a key, and ``text``, UTF-8 bytes.  Equal stretches
-    are settled together: one stands for all, a second one tells that it has
-    copies, and what is found is joined back to every place.
-    """
-    spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "repeats")
+def _places(docs: DataFrame, length: int) -> DataFrame:
+    """Every stretch of every document: where it is, its anchor and a hash of its bytes as ``content``."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 first, count, anchor = stretches(text, length)
-                if len(first):
-                    content = [xxhash.xxh3_64_intdigest(text[a:b]) for a, b in zip(
-                        first.tolist(), (first + count + length - 1).tolist())]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(first), doc)), pa.array(first), pa.array(count), pa.array(anchor),
-                         pa.array(np.array(content, np.uint64).view(np.int64))],
-                        names=["doc", "first", "count", "anchor", "content"])
-
-    docs.mapInArrow(cut, "doc bigint, first bigint, count bigint, anchor bigint, content bigint").write.parquet(
-        f"{folder}/stretches")
-    places = spark.read.parquet(f"{folder}/stretches")
-    distinct = places.groupBy("anchor", "content").agg(
-        F.count("*").alias("copies"), F.min(F.struct("doc", "first", "count")).alias("at"))
-    shared = distinct.groupBy("anchor").agg(F.sum("copies").alias("n")).where("n > 1").select("anchor")
-    wanted = distinct.join(shared, "anchor").groupBy("at.doc").agg(F.collect_list(F.struct(
-        "at.first", "at.count", "anchor", "content", (F.col("copies") > 1).alias("twice"))).alias("wanted"))
+                content = [xxhash.xxh3_64_intdigest(text[a:b]) for a, b in zip(
+                    first.tolist(), (first + count + length - 1).tolist())]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(first), doc)), pa.array(first), pa.array(count), pa.array(anchor),
+                     pa.array(np.array(content, np.uint64).view(np.int64))],
+                    names=["doc", "first", "count", "anchor", "content"])
+
+    return docs.select("doc", "text").mapInArrow(
+        cut, "doc bigint, first bigint, count bigint, anchor bigint, content bigint")
+
+
+def _shared_anchors(docs: DataFrame, length: int) -> DataFrame:
+    """Anchors of more than one stretch."""
+
+    def list_anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [stretches(text, length)[2] for text in batch.column(0).to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([*found, np.zeros(0, np.int64)]))],
+                                             names=["anchor"])
+
+    return docs.select("text").mapInArrow(list_anchors, "anchor bigint").groupBy("anchor").count().where(
+        "count > 1").select("anchor")
+
+
+def repeated_spans(docs: DataFrame, length: int = MIN_BYTES) -> DataFrame:
+    """``doc`` and its ``spans`` of repeated bytes, as structs of ``first`` and ``end``, which may overlap.
+
+    ``docs`` has ``doc_id``, ``doc``, a key, and ``text``, UTF-8 bytes.  Equal
+    stretches are settled together: one stands for all, a second one tells that
+    it has copies, and what is found is joined back to every place.
+    """
+    spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "repeats")
+    _places(docs, length).join(_shared_anchors(docs, length), "anchor").write.parquet(folder)
+    places = spark.read.parquet(folder)
+    wanted = places.groupBy("anchor", "content").agg(
+        F.count("*").alias("copies"), F.min(F.struct("doc", "first", "count")).alias("at")).groupBy("at.doc").agg(
+        F.collect_list(F.struct("at.first", "at.count", "anchor", "content",
+                                (F.col("copies") > 1).alias("twice"))).alias("wanted"))
 
     def fetch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text, wanted in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            for text, wanted in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
                 rows = [(w["anchor"], w["content"], w["twice"], text[w["first"]:w["first"] + w["count"] + length - 1])
                         for w in wanted]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
                     zip(*rows), (pa.int64(), pa.int64(), pa.bool_(), pa.binary()))],
                     names=["anchor", "content", "twice", "text"])
 
-    texts = docs.join(wanted, "doc").select("text", "wanted").mapInArrow(
+    # The same columns as in the join that removes the spans, so that Spark moves the texts once for both.
+    texts = docs.join(wanted, "doc").select("doc_id", "text", "wanted").mapInArrow(
         fetch, "anchor bigint, content bigint, twice boolean, text binary")
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,8 +219,8 @@ def remove_repeats(docs: DataFrame, length: int = MIN_BYTES) -> DataFrame:
     too.  A null text is empty; shorter texts are left alone.  Rows equal in
     ``doc_id`` and text are copies of each other.
     """
-    keyed = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("doc"), utf8(F.col("text")).alias("text"))
-    spans = repeated_spans(keyed.select("doc", "text"), length)
+    keyed = docs.select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("doc"), utf8(F.col("text")).alias("text"))
+    spans = repeated_spans(keyed, length)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -218,5 +237,5 @@ def remove_repeats(docs: DataFrame, length: int = MIN_BYTES) -> DataFrame:
                 pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
                 names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return keyed.join(spans, "doc", "left").select(F.col("doc_id").cast("long"), "text", "spans").mapInArrow(
+    return keyed.join(spans, "doc", "left").select("doc_id", "text", "spans").mapInArrow(
         cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
