@@ -23,9 +23,9 @@ from ..session import run_dir
 from .words import utf8
 
 MIN_BYTES = 200
-ANCHOR_BYTES = 32  # a power of two
-# Text that one transform covers; a single anchor's stretches may need more.
-TRANSFORM_BYTES = 1 << 20
+ANCHOR_BYTES = 64  # a power of two
+# Text that one transform covers, so that it fits a processor's cache; a single anchor's stretches may need more.
+TRANSFORM_BYTES = 1 << 16
 END = 0xFF  # a byte that UTF-8 never uses
 
 
@@ -57,12 +57,16 @@ def stretches(text: bytes, length: int = MIN_BYTES) -> tuple[np.ndarray, np.ndar
     return first, np.diff(first, append=len(low)), low[first].view(np.int64)
 
 
-def _rotations(text: np.ndarray, depth: int) -> np.ndarray:
-    """Positions in order of the ``depth`` bytes, at least, that follow them round the text."""
+def _rotations(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions in order of the ``depth`` bytes, at least, from each one on, round the text.
+
+    Also tells which in that order differ from the one before in their first eight bytes.
+    """
     n = len(text)
     value = _eights(np.resize(text, n + 7))
     order = np.argsort(value)
-    new = np.concatenate([[True], value[order][1:] != value[order][:-1]])
+    value = value[order]
+    new = new_eight = np.concatenate([[True], value[1:] != value[:-1]])
     known = 8
     rank = np.empty(n, np.int64)
     slots = np.arange(n)
@@ -73,22 +77,27 @@ def _rotations(text: np.ndarray, depth: int) -> np.ndarray:
         if not len(slots):
             break
         key = rank[at] * n + rank[(at + known) % n]
+        steps = 3 if n < 1 << 21 else 2  # as many ranks as fit into a number
+        if steps == 3:
+            key = key * n + rank[(at + 2 * known) % n]
         by_key = np.argsort(key)
         at, key = at[by_key], key[by_key]
         order[slots] = at
         new = np.concatenate([[True], key[1:] != key[:-1]])
         rank[at] = slots[np.maximum.accumulate(np.where(new, np.arange(len(slots)), 0))]
-        known *= 2
-    return order
+        known *= steps
+    return order, new_eight
 
 
 def repeated_starts(text: np.ndarray, length: int = MIN_BYTES) -> np.ndarray:
     """True for each position whose ``length`` bytes also start elsewhere in ``text``.
 
     ``text`` is made of parts that end with END; strings do not reach over it.
+    Sorting tells which rotations part within eight bytes, so the extension
+    begins with strings of eight, and ``length`` is eight or more.
     """
     n = len(text)
-    order = _rotations(text, length)
+    order, new = _rotations(text, length)
     last = text[order - 1]  # the transform: the byte before each rotation
     by_byte = np.argsort(last, kind="stable")
     step = np.empty(n, np.int64)  # where a rotation goes when it is extended by the byte before it
@@ -96,10 +105,10 @@ def repeated_starts(text: np.ndarray, length: int = MIN_BYTES) -> np.ndarray:
     same = last[by_byte][1:] == last[by_byte][:-1]
     after, before = np.full(n, n), np.full(n, -1)
     after[by_byte[:-1][same]], before[by_byte[1:][same]] = by_byte[1:][same], by_byte[:-1][same]
-    parted = np.zeros(n + 1, bool)  # neighbours in order whose common prefix is known, being shorter
-    parted[[0, n]] = True
-    low, high = np.array([0]), np.array([n])
-    for _ in range(length):  # strings of this length, as ranges of the rotations that start with them
+    parted = np.append(new, True)  # neighbours in order whose common prefix is known, being shorter
+    low = np.flatnonzero(new)
+    high = np.append(low[1:], n)
+    for _ in range(8, length):  # strings of this length, as ranges of the rotations that start with them
         size = high - low
         members = np.arange(size.sum()) + np.repeat(low - np.cumsum(size) + size, size)
         ends = after[members] >= np.repeat(high, size)
@@ -127,14 +136,16 @@ def _places(docs: DataFrame, length: int) -> DataFrame:
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            found = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 first, count, anchor = stretches(text, length)
                 content = [xxhash.xxh3_64_intdigest(text[a:b]) for a, b in zip(
                     first.tolist(), (first + count + length - 1).tolist())]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(first), doc)), pa.array(first), pa.array(count), pa.array(anchor),
-                     pa.array(np.array(content, np.uint64).view(np.int64))],
-                    names=["doc", "first", "count", "anchor", "content"])
+                found.append((np.full(len(first), doc), first, count, anchor,
+                              np.array(content, np.uint64).view(np.int64)))
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)],
+                                                 names=["doc", "first", "count", "anchor", "content"])
 
     return docs.select("doc", "text").mapInArrow(
         cut, "doc bigint, first bigint, count bigint, anchor bigint, content bigint")
@@ -170,9 +181,9 @@ def repeated_spans(docs: DataFrame, length: int = MIN_BYTES) -> DataFrame:
 
     def fetch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text, wanted in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                rows = [(w["anchor"], w["content"], w["twice"], text[w["first"]:w["first"] + w["count"] + length - 1])
-                        for w in wanted]
+            rows = [(w["anchor"], w["content"], w["twice"], text[w["first"]:w["first"] + w["count"] + length - 1])
+                    for text, wanted in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()) for w in wanted]
+            if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
                     zip(*rows), (pa.int64(), pa.int64(), pa.bool_(), pa.binary()))],
                     names=["anchor", "content", "twice", "text"])

@@ -271,7 +271,7 @@ def test_repeated_strings_go_and_the_rest_stays(spark, none):
 def test_transform_finds_all_repeated_starts():
     pick = random.Random(1)
     for _ in range(100):
-        length, base = pick.choice([3, 5, 9, 20]), bytes(pick.choice(b"ab") for _ in range(60))
+        length, base = pick.choice([8, 9, 12, 20]), bytes(pick.choice(b"ab") for _ in range(60))
         text = b"".join(bytes(pick.choice(b"ab") for _ in range(pick.randint(0, 15))) + base[a:a + pick.randint(0, 40)]
                         + b"\xff" for a in (pick.randint(0, 50) for _ in range(pick.randint(1, 8))))
         whole = [text[i:i + length] for i in range(len(text))]
