@@ -7,11 +7,11 @@ away from zero: 0.125 becomes "0.13" but 0.145 (stored as 0.14499...) becomes
 
 A rounding decision compares ``a * 10^k`` with a tie ``n + 0.5``.  The
 floating-point product is inexact, so the comparison uses an error-free
-product: ``a`` is split into two 26-bit halves (Dekker), and for
-``k <= 11`` the power 10^k has at most 26 significant bits, so both partial
-products are exact and the sign of the difference is exact.  For values of
+product: ``a`` and 10^k, an exact double for ``k <= 22``, are each split into
+two 26-bit halves (Dekker), so all partial products are exact and so is the
+sign of the difference.  For values of
 10 and more the tie ``(n + 0.5) * 10^j`` is itself an exact double and is
-compared directly.  Magnitudes below 1e-10 fall back to the rounded product.
+compared directly.  Magnitudes below 1e-21 fall back to the rounded product.
 Everything is a native Column expression, staged through intermediate
 columns so each expression stays small enough for code generation.
 """
@@ -23,10 +23,21 @@ from pyspark.sql import DataFrame
 _SPLITTER = "134217729.0D"  # 2^27 + 1, splits a double into two 26-bit halves
 
 
+def _halves(value: float) -> tuple[float, float]:
+    high = 134217729.0 * value - (134217729.0 * value - value)
+    return high, value - high
+
+
+# The two halves of 10^0 to 10^22, the powers of ten that are exact doubles.
+_HIGH, _LOW = ("array(" + ", ".join(f"{half!r}D" for half in halves) + ")"
+               for halves in zip(*(_halves(10.0 ** k) for k in range(23))))
+
+
 def _cmp(a: str, ah: str, al: str, e: str, t: str) -> str:
     """SQL for the sign of ``a / 10^(e-1) - t`` (``t`` a small half-integer)."""
     m = f"power(10.0D, 1 - {e})"
-    small = f"(({a} * {m} - {t}) + (({ah} * {m} - {a} * {m}) + {al} * {m}))"
+    mh, ml = f"coalesce(get({_HIGH}, 1 - {e}), {m})", f"coalesce(get({_LOW}, 1 - {e}), 0.0D)"
+    small = f"(({a} * {m} - {t}) + (({ah} * {mh} - {a} * {m}) + {ah} * {ml} + {al} * {mh} + {al} * {ml}))"
     large = f"({a} - {t} * power(10.0D, {e} - 1))"
     return f"(CASE WHEN {e} <= 1 THEN {small} ELSE {large} END)"
 

@@ -156,11 +156,13 @@ def payment_volume_by_month(raw: DataFrame) -> DataFrame:
 
 
 def late_payments(raw: DataFrame, hours: float = 24.0) -> DataFrame:
-    """Records that arrived more than ``hours`` after they were made."""
+    """Records that arrived more than ``hours`` after they were made.
+
+    Copies of a record are identical, so only late ones need deduplication.
+    """
     delay = hours_between(F.col("paid_at"), F.col("ingested_at"))
-    return (distinct_payments(raw.where(F.col("paid_at").isNotNull()))
-            .select("pay_id", "uno", "paid_at", "ingested_at", delay.alias("delay_hours"))
-            .where(F.col("delay_hours") > hours))
+    return (distinct_payments(raw.where(delay > hours))
+            .select("pay_id", "uno", "paid_at", "ingested_at", delay.alias("delay_hours")))
 
 
 def payments_without_profile(raw: DataFrame, people: DataFrame) -> DataFrame:

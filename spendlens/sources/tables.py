@@ -23,16 +23,18 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(base, name))
 
 
-def read_source(spark: SparkSession, source: str, name: str) -> DataFrame:
+def read_source(spark: SparkSession, source: str, name: str, options: dict[str, str] | None = None) -> DataFrame:
     """Read a table from a folder, a metastore table (``table:db.name``) or JDBC.
 
-    ``jdbc:`` URLs are read with Spark's JDBC source; the caller supplies
-    credentials through the usual connection properties.
+    ``options`` go to Spark's JDBC source: connection properties such as
+    ``user`` and ``driver``, and ``partitionColumn``, ``lowerBound``,
+    ``upperBound`` and ``numPartitions``, without which one task reads the
+    whole table.
     """
     if source.startswith("table:"):
         return spark.table(source[len("table:"):])
     if source.startswith("jdbc:"):
-        return spark.read.format("jdbc").option("url", source).option("dbtable", name).load()
+        return spark.read.format("jdbc").option("url", source).option("dbtable", name).options(**(options or {})).load()
     return read_table(spark, source, name)
 
 

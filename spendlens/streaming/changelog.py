@@ -74,6 +74,8 @@ def compact(spark: SparkSession, path: str, schema: StructType, keys: list[str],
     order = version or ["batch_id"]
     current = latest_per_key(rows, keys, order).select(*[f.name for f in schema.fields])
     out = f"{path.rstrip('/')}_compacted/upto={last}"
+    if complete(spark, out):  # a replayed batch: the snapshot may be all that is left of its input
+        return out
     current.write.mode("overwrite").parquet(out)
     mark_complete(spark, out)
     return out
@@ -92,6 +94,8 @@ def compact_sums(spark: SparkSession, path: str, schema: StructType, keys: list[
         return None
     summed = rows.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
     out = f"{path.rstrip('/')}_compacted/upto={last}"
+    if complete(spark, out):  # a replayed batch: the snapshot may be all that is left of its input
+        return out
     summed.select(*[f.name for f in schema.fields]).write.mode("overwrite").parquet(out)
     mark_complete(spark, out)
     return out
@@ -102,6 +106,11 @@ def due(batch_id: int, every: int) -> bool:
     return bool(every) and batch_id > 0 and batch_id % every == 0
 
 
+def complete(spark: SparkSession, path: str) -> bool:
+    """Whether a folder holds the ``_COMPLETE`` marker."""
+    return _exists(spark, f"{path.rstrip('/')}/_COMPLETE")
+
+
 def mark_complete(spark: SparkSession, path: str) -> None:
     """Write an empty ``_COMPLETE`` marker into a finished folder."""
     jvm = spark.sparkContext._jvm

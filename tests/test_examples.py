@@ -55,7 +55,7 @@ def test_two_significant_digits_examples(spark):
 
 
 @settings(max_examples=5, deadline=None)
-@given(st.lists(st.floats(min_value=1e-9, max_value=1e3, allow_nan=False), min_size=50, max_size=200))
+@given(st.lists(st.floats(min_value=1e-19, max_value=1e3, allow_nan=False), min_size=50, max_size=200))
 def test_two_significant_digits_match_exact_decimal(spark, values):
     values = values + [round(v, 3) + 0.0005 for v in values]
     assert _render(spark, values) == [_exact_two_significant(v) for v in values]
@@ -169,3 +169,22 @@ def test_keyed_update_example(spark):
     changes = spark.createDataFrame([(2, "X"), (3, None), (4, "Y")], "k long, v string")
     got = sorted(tuple(r) for r in profiles.update_by_key(base, changes, "k", ["v"]).collect())
     assert got == [(1, "A"), (2, "X"), (3, None)]
+
+
+def test_two_significant_digits_of_tiny_near_ties(spark):
+    values = [float(f"{d}.5e-{e}") for d in range(10, 100, 7) for e in range(10, 20)]
+    assert _render(spark, values) == [_exact_two_significant(v) for v in values]
+
+
+def test_type_changes_count_between_adjacent_months_only(spark):
+    from spendlens.operators.classify import type_stability
+    rows = [(1, "2026-01-01", "ENFP"), (1, "2026-04-01", "ISTJ"), (1, "2026-05-01", "ENFP"), (1, "2026-06-01", "ENFP")]
+    months = spark.createDataFrame(rows, "uno bigint, month string, pay_mbti string").withColumn(
+        "month", F.col("month").cast("date"))
+    assert type_stability(months).first()["n_changes"] == 1
+
+
+def test_late_payments_are_filtered_before_deduplication(spark, small):
+    from spendlens.plans.queries import late_payment_audit
+    plan = late_payment_audit(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("Filter") and plan.count("Filter") == 1

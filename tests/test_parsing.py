@@ -5,6 +5,8 @@ All payloads, names and amounts below are made up for the test.
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from spendlens.operators import bank, bayes, profiles, ratings
 
 NAME, AMOUNT = bank.CUSTOMER_NAME_KEY, bank.WITHDRAWABLE_KEY
@@ -93,3 +95,10 @@ def test_rating_validation(spark):
     reasons = {r["rating_id"]: r["reason"] for r in bad.collect()}
     assert reasons == {2: "invalid_rate", 3: "invalid_source", 4: "invalid_rate",
                        5: "invalid_source,invalid_rate"}
+
+
+def test_digits_before_a_newline_are_no_number(spark):
+    from spendlens.functions.numbers import parse_decimal, parse_integer
+    rows = spark.createDataFrame([("12",), ("12\n",), ("-3",), ("1.5\n",)], "s string")
+    assert [tuple(r) for r in rows.select(parse_integer(F.col("s"), "int"), parse_decimal(F.col("s"))).collect()] == [
+        (12, 12.0), (None, None), (-3, -3.0), (None, None)]

@@ -166,3 +166,26 @@ def test_stream_side_tables(spark, data_root, tmp_path):
     got = spark.read.parquet(str(tmp_path / "w4" / "profile_quarantine")).drop("batch_id")
     _, want = profiles.validate_submissions(read_table(spark, dest, "profile_updates"))
     assert rows_of(got.collect()) == rows_of(want.collect())
+
+
+def test_compaction_can_be_repeated_after_its_input_is_gone(spark, tmp_path):
+    import shutil
+
+    from pyspark.sql.types import LongType, StructField, StructType
+
+    from spendlens.streaming import changelog
+    schema = StructType([StructField("k", LongType()), StructField("v", LongType())])
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for name, compact in (("latest", lambda p: changelog.compact(spark, p, schema, ["k"])),
+                              ("sums", lambda p: changelog.compact_sums(spark, p, schema, ["k"], ["v"]))):
+            path = str(tmp_path / name)
+            for batch in range(3):
+                changelog.write_batch(spark.createDataFrame([(1, batch), (batch, 5)], schema), path, batch)
+            first = compact(path)
+            before = sorted(map(tuple, spark.read.parquet(first).collect()))
+            shutil.rmtree(changelog.batch_path(path, 0))
+            shutil.rmtree(changelog.batch_path(path, 1))
+            assert compact(path) == first and sorted(map(tuple, spark.read.parquet(first).collect())) == before
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
