@@ -27,7 +27,6 @@ from ..functions.types import clean_code
 PROTOTYPE_WEIGHTS = (0.53, 0.33, 0.14)
 SMOOTHING = 1.0
 SCORE_DIGITS = 9
-MAX_MODEL_ROWS = 100_000
 
 _NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
@@ -71,6 +70,12 @@ def parse_examples(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, rejected
 
 
+def example_values(accepted: DataFrame) -> DataFrame:
+    """``(example_id, label)`` and one value column per category, 0 where it is missing."""
+    return accepted.select("example_id", "label",
+                           *[F.coalesce(F.col("features")[c], F.lit(0.0)).alias(c) for c in CATEGORIES])
+
+
 def example_features_long(accepted: DataFrame) -> DataFrame:
     """``(example_id, label, feature, value)`` rows of accepted examples."""
     return accepted.select("example_id", "label", F.explode("features").alias("feature", "value"))
@@ -137,45 +142,48 @@ def fit_prototypes(prototypes: DataFrame) -> DataFrame:
     return fit(counts_from_prototypes(prototypes))
 
 
-def model_terms(model: DataFrame) -> dict[str, tuple[float, dict[str, float]]]:
-    """Fetch the bounded model as ``{label: (log_prior, {feature: ll})}``.
+def model_terms(model: DataFrame, features) -> dict[str, tuple[float, dict[str, float]]]:
+    """Fetch the model's part for ``features`` as ``{label: (log_prior, {feature: ll})}``.
+
+    One row comes back per label, which is a type code, whatever else the
+    vocabulary holds.
+    """
+    wanted = F.when(F.col("feature").isin(*features), F.struct("feature", "log_likelihood"))
+    rows = model.groupBy("label").agg(F.first("log_prior").alias("prior"), F.collect_list(wanted).alias("lls")).collect()
+    return {r["label"]: (r["prior"], dict(map(tuple, r["lls"]))) for r in rows}
+
+
+def best_label(scores: dict[str, Column]) -> tuple[Column, Column]:
+    """``(label, score)``: the best label by rounded score, then name.
 
-    The model is at most labels x vocabulary rows; a larger table means the
-    inputs are not type codes and categories, and is refused.
+    An undefined score, as from the logarithm of a negative number, never wins.
     """
-    rows = (model.select("label", "feature", "log_prior", "log_likelihood")
-            .limit(MAX_MODEL_ROWS + 1).collect())
-    if len(rows) > MAX_MODEL_ROWS:
-        raise ValueError("naive Bayes model exceeds the expected size bound")
-    terms: dict[str, tuple[float, dict[str, float]]] = {}
-    for r in rows:
-        prior, lls = terms.setdefault(r["label"], (r["log_prior"], {}))
-        lls[r["feature"]] = r["log_likelihood"]
-    return terms
+    best = F.array_min(F.array(*[
+        F.when(score.isNotNull() & ~F.isnan(score),
+               F.struct((-F.round(score, SCORE_DIGITS)).alias("key"), F.lit(label).alias("label"), score.alias("score")))
+        for label, score in sorted(scores.items())]))
+    return best["label"], best["score"]
 
 
 def predict_columns(terms, feature: dict[str, Column]) -> tuple[Column, Column]:
-    """``(label, score)`` columns: the best label by rounded score, then name.
+    """``(label, score)`` columns of :func:`best_label`.
 
     ``feature`` maps a category to its value column; vocabulary features
     without a column have value 0 and add nothing.
     """
-    candidates = []
-    for label in sorted(terms):
-        prior, lls = terms[label]
+    scores = {}
+    for label, (prior, lls) in terms.items():
         score = F.lit(prior)
         for f, ll in sorted(lls.items()):
             if f in feature:
                 score = score + F.coalesce(feature[f], F.lit(0.0)) * F.lit(ll)
-        candidates.append(F.struct((-F.round(score, SCORE_DIGITS)).alias("key"),
-                                   F.lit(label).alias("label"), score.alias("score")))
-    best = F.array_min(F.array(*candidates))
-    return best["label"], best["score"]
+        scores[label] = score
+    return best_label(scores)
 
 
 def predict_wide(df: DataFrame, model: DataFrame, cols=CATEGORIES, keep: list[str] | None = None) -> DataFrame:
     """Add ``pay_mbti`` and ``score`` to rows holding one value column per category."""
-    terms = model_terms(model)
+    terms = model_terms(model, cols)
     label, score = predict_columns(terms, {c: F.col(c) for c in cols})
     keep = keep if keep is not None else df.columns
     return df.select(*keep, label.alias("pay_mbti"), score.alias("score"))

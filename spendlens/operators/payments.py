@@ -106,19 +106,17 @@ def _wide_to_rows(row_df: DataFrame, prefix_map: dict[str, str]) -> DataFrame:
 def category_spend_totals(raw: DataFrame) -> DataFrame:
     """Per category: total amount, payments above 0 and distinct paying users.
 
-    Both parts are wide aggregates (one pass, partial aggregation); the
-    payer count first reduces to one row per user.
+    Payments are read once and reduced to one row per user, with one more for
+    those without a user; everything is added up from these rows.
     """
-    payments = distinct_payments(raw)
-    totals = payments.agg(*[F.sum(c).alias(f"amt_{c}") for c in CATEGORIES],
-                          *[F.count_if(F.col(c) > 0).alias(f"np_{c}") for c in CATEGORIES])
-    per_user = (payments.where(F.col("uno").isNotNull()).groupBy("uno")
-                .agg(*[F.max(F.coalesce(F.col(c) > 0, F.lit(False))).alias(c) for c in CATEGORIES]))
-    payers = per_user.agg(*[F.count_if(F.col(c)).alias(f"nu_{c}") for c in CATEGORIES])
-    left = _wide_to_rows(totals, {"amt": "amount", "np": "n_payments"})
-    right = _wide_to_rows(payers, {"nu": "n_payers"})
-    return (left.join(F.broadcast(right), "category")
-            .select("category", "amount", "n_payments", "n_payers"))
+    per_user = distinct_payments(raw).groupBy("uno").agg(
+        *[F.sum(c).alias(c) for c in CATEGORIES],
+        *[F.count_if(F.col(c) > 0).alias(f"n_{c}") for c in CATEGORIES])
+    totals = per_user.agg(
+        *[F.sum(c).alias(f"amt_{c}") for c in CATEGORIES],
+        *[F.coalesce(F.sum(f"n_{c}"), F.lit(0)).alias(f"np_{c}") for c in CATEGORIES],
+        *[F.count_if(F.col("uno").isNotNull() & (F.col(f"n_{c}") > 0)).alias(f"nu_{c}") for c in CATEGORIES])
+    return _wide_to_rows(totals, {"amt": "amount", "np": "n_payments", "nu": "n_payers"})
 
 
 def share_quantiles(shares: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -77,32 +77,35 @@ def pairs_from_latest(latest: DataFrame) -> DataFrame:
 
 
 def rating_quality_report(raw: DataFrame) -> DataFrame:
-    """Counts of repeated deliveries, invalid fields and superseded ratings."""
+    """Counts of repeated deliveries, invalid fields and superseded ratings.
+
+    Ratings are read once and reduced to one row per rater and pair, valid
+    ratings apart from invalid ones, from which all counts add up.
+    """
+    flags = ("invalid_source", "invalid_target", "invalid_rate")
     per_id = raw.groupBy("rating_id").agg(
         F.count("*").alias("copies"),
         *[F.first(c).alias(c) for c in raw.columns if c != "rating_id"])
-    checked = with_validity(per_id)
-    valid = ~(F.col("invalid_source") | F.col("invalid_target") | F.col("invalid_rate"))
-    counted = (checked.where(valid).groupBy("rater_uno", "source", "target")
-               .agg(F.count("*").alias("n")).agg(F.sum(F.col("n") - 1).alias("superseded")))
-    totals = checked.agg(F.sum(F.col("copies") - 1).alias("repeated_delivery"),
-                         F.count_if("invalid_source").alias("invalid_source"),
-                         F.count_if("invalid_target").alias("invalid_target"),
-                         F.count_if("invalid_rate").alias("invalid_rate"))
-    fixed = ("repeated_delivery", "invalid_source", "invalid_target", "invalid_rate")
-    rows = F.array(*[F.struct(F.lit(r).alias("reason"),
-                              F.coalesce(F.col(r), F.lit(0)).cast("bigint").alias("n"))
-                     for r in fixed])
-    first = totals.select(F.explode(rows).alias("r")).select("r.*")
-    second = counted.select(F.lit("superseded").alias("reason"),
-                            F.coalesce(F.col("superseded"), F.lit(0)).cast("bigint").alias("n"))
-    return first.unionByName(second)
+    checked = with_validity(per_id).withColumn("valid", ~(F.col(flags[0]) | F.col(flags[1]) | F.col(flags[2])))
+    per_pair = checked.groupBy("rater_uno", "source", "target", "valid").agg(
+        F.sum(F.col("copies") - 1).alias("repeated_delivery"),
+        *[F.count_if(flag).alias(flag) for flag in flags],
+        F.when(F.col("valid"), F.count("*") - 1).otherwise(0).alias("superseded"))
+    reasons = ("repeated_delivery", *flags, "superseded")
+    totals = per_pair.agg(*[F.coalesce(F.sum(r), F.lit(0)).cast("bigint").alias(r) for r in reasons])
+    rows = F.array(*[F.struct(F.lit(r).alias("reason"), F.col(r).alias("n")) for r in reasons])
+    return totals.select(F.inline(rows))
+
+
+def held_out(*keys: F.Column, seed: int = SPLIT_SEED) -> F.Column:
+    """True for about a fifth of all keys: md5 of ``seed|key|...`` above the threshold."""
+    digest = F.md5(F.concat_ws("|", F.lit(str(seed)), *keys))
+    return F.substring(digest, 1, 4) > F.lit(HOLDOUT_THRESHOLD)
 
 
 def holdout_flag(source: str = "source", target: str = "target", seed: int = SPLIT_SEED) -> F.Column:
-    """True when the pair is held out: md5 of ``seed|source|target`` above the threshold."""
-    digest = F.md5(F.concat(F.lit(f"{seed}|"), F.col(source), F.lit("|"), F.col(target)))
-    return F.substring(digest, 1, 4) > F.lit(HOLDOUT_THRESHOLD)
+    """True when the pair is held out."""
+    return held_out(F.col(source), F.col(target), seed=seed)
 
 
 def split_holdout(pairs: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:

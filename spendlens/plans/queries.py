@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.categories import CATEGORIES
 from ..functions.types import clean_code
-from ..operators import bank, bayes, classify, collab, evaluation, payments, places, products
+from ..operators import answers, bank, bayes, classify, collab, evaluation, overview, payments, places, products
 from ..operators import profiles as prof
 from ..operators import ratings
 from ..session import materialize, run_dir
@@ -22,6 +22,8 @@ from ..sources.tables import read_table
 from ..streaming import jobs as streams
 from . import affinities as aff
 from . import documents
+from .pipelines import payments_to_place_scores as score_places_from_payments
+from .pipelines import promote_spend_model_job
 
 
 def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -119,7 +121,7 @@ def type_neighbours(spark, base):
 
 def cf_recommend_all(spark, base):
     pairs = _pairs(spark, base)
-    return collab.recommend(pairs, pairs.select("source").distinct())
+    return collab.recommend(pairs, pairs.select("source").distinct(), exclude_seen=False)
 
 
 def learn_affinities(spark, base):
@@ -211,9 +213,7 @@ def nb_update_batch(spark, base):
 def classify_examples_eval(spark, base):
     accepted, _ = bayes.parse_examples(_t(spark, base, "pay_examples"))
     model = fit_spend_classifier(spark, base)
-    wide = accepted.select("example_id", "label",
-                           *[F.coalesce(F.col("features")[c], F.lit(0.0)).alias(c) for c in CATEGORIES])
-    scored = bayes.predict_wide(wide, model, CATEGORIES, ["example_id", "label"])
+    scored = bayes.predict_wide(bayes.example_values(accepted), model, CATEGORIES, ["example_id", "label"])
     return (scored.groupBy("label")
             .agg(F.count("*").alias("n_examples"),
                  F.count_if(F.col("pay_mbti") == F.col("label")).alias("n_correct"))
@@ -257,6 +257,15 @@ def spend_type_stability(spark, base):
     return classify.type_stability(monthly_spend_types(spark, base))
 
 
+def promote_spend_model(spark, base):
+    return promote_spend_model_job(spark, _t(spark, base, "pay_prototypes"), _t(spark, base, "pay_examples"),
+                                   run_dir(spark, "spend-model"), 0)
+
+
+def types_from_answers(spark, base):
+    return answers.types_from_answers(_t(spark, base, "mbti_answers"), _t(spark, base, "person_info"))
+
+
 def export_nb_model_document(spark, base):
     accepted, _ = bayes.parse_examples(_t(spark, base, "pay_examples"))
     counts = bayes.counts_from_prototypes(_t(spark, base, "pay_prototypes"))
@@ -301,9 +310,21 @@ def recommend_places_top10(spark, base):
     return places.top_places(recommend_places(spark, base), 10)
 
 
+def refresh_place_scores(spark, base):
+    """Place scores of the users who submitted a profile form, with the forms merged."""
+    forms = _t(spark, base, "profile_updates")
+    accepted, _ = prof.validate_submissions(forms)
+    people = materialize(prof.upsert_profiles(_t(spark, base, "person_info"), forms))
+    return places.recommend_places(people, _affinities(spark, base), _t(spark, base, "place"),
+                                   requesters=accepted.select("uno"))
+
+
+def place_score_distribution(spark, base):
+    return places.score_distribution(_t(spark, base, "person_info"), recommend_places(spark, base))
+
+
 def payments_to_place_scores(spark, base):
-    from .pipelines import payments_to_place_scores as run
-    return run(spark, base)
+    return score_places_from_payments(spark, base)
 
 
 def place_reach(spark, base):
@@ -341,6 +362,12 @@ def describe_user_types(spark, base):
     return prof.describe_user_types(_t(spark, base, "person_info"), _t(spark, base, "mbti_desc"))
 
 
+def user_overview(spark, base):
+    return overview.user_overview(
+        _t(spark, base, "person_info"), describe_user_types(spark, base), latest_balances(spark, base),
+        latest_credit_records(spark, base), recommend_products(spark, base), recommend_places_top10(spark, base))
+
+
 # --- streams ------------------------------------------------------------------
 
 def spend_profiles_stream(spark, base):
@@ -352,6 +379,10 @@ def daily_category_spend_stream(spark, base):
     return daily
 
 
+def stream_late_records(spark, base):
+    return streams.late_records_stream(spark, base, run_dir(spark, "late-records-stream"))
+
+
 def cf_update_stream(spark, base):
     return streams.cf_update_stream(spark, base, run_dir(spark, "cf-update-stream"))
 

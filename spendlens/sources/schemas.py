@@ -63,7 +63,10 @@ SPEND_SHARES = _schema(("uno", LongType()), *[(c, DoubleType()) for c in CATEGOR
 
 MBTI_ML = _schema(("s_mbti", StringType()), ("o_mbti", StringType()), ("rate", DoubleType()))
 
+MBTI_ANSWERS = _schema(("uno", LongType()), *[(f"no_{i}", IntegerType()) for i in range(1, 16)])
+
 TABLES = {
+    "mbti_answers": MBTI_ANSWERS,
     "pay_history": PAY_HISTORY,
     "person_info": PERSON_INFO,
     "profile_updates": PROFILE_UPDATES,

@@ -19,7 +19,7 @@ from ..functions.categories import CATEGORIES
 from ..functions.numbers import hours_between, utc_date
 from ..operators import bayes, profiles, ratings
 from ..operators.payments import shares_from_sums
-from ..sources.schemas import PERSON_INFO, SPEND_SHARES
+from ..sources.schemas import PAY_HISTORY, PERSON_INFO, SPEND_SHARES
 from ..sources.tables import read_table, stream_table
 from . import changelog
 
@@ -97,19 +97,43 @@ def daily_category_spend_stream(spark: SparkSession, base: str, work: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         changelog.write_batch(batch, out, batch_id)
 
-    late_out = f"{work}/too_late"
-    late = records.where(F.col("too_late")).drop("too_late").dropDuplicates(["pay_id"])
+    running = [_start(daily, "daily_spend", work, handle, "update", available_now),
+               _start_late(spark, base, work, available_now, lateness_hours)]
+    try:
+        for query in running:
+            changelog.run_to_end(query)
+    finally:
+        for query in running:
+            query.stop()  # nothing to do for one that has ended
+    current = changelog.read_current(spark, out, DAILY_SCHEMA, ["day", "category"])
+    return current, _late(spark, work)
 
-    def handle_late(batch: DataFrame, batch_id: int) -> None:
-        changelog.write_batch(batch, late_out, batch_id)
 
-    q1 = _start(daily, "daily_spend", work, handle, "update", available_now)
-    q2 = _start(late, "too_late", work, handle_late, "append", available_now)
-    changelog.run_to_end(q1)
-    changelog.run_to_end(q2)
-    current = changelog.read_current(spark, out, DAILY_SCHEMA, ["day", "category"])
-    too_late = changelog.read_batches(spark, late_out, src.schema).drop("batch_id")
-    return current, too_late
+def _start_late(spark: SparkSession, base: str, work: str, available_now: bool, lateness_hours: int):
+    delay = hours_between(F.col("paid_at"), F.col("ingested_at"))
+    late = (stream_table(spark, base, "pay_history").withColumn("delay_hours", delay)
+            .where(F.col("delay_hours") > lateness_hours).dropDuplicates(["pay_id"]))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        changelog.write_batch(batch, f"{work}/too_late", batch_id)
+
+    return _start(late, "too_late", work, handle, "append", available_now)
+
+
+def _late(spark: SparkSession, work: str) -> DataFrame:
+    schema = StructType([*PAY_HISTORY.fields, StructField("delay_hours", DoubleType())])
+    return changelog.read_batches(spark, f"{work}/too_late", schema).drop("batch_id")
+
+
+def late_records_stream(spark: SparkSession, base: str, work: str, available_now: bool = True,
+                        lateness_hours: int = LATENESS_HOURS) -> DataFrame:
+    """Payments that came too late for the daily spend stream, with their delay.
+
+    They are what a closed day lacks.  A record delivered again is listed once,
+    also across batches and restarts.
+    """
+    changelog.run_to_end(_start_late(spark, base, work, available_now, lateness_hours))
+    return _late(spark, work)
 
 
 # --- pair ratings -----------------------------------------------------------
