@@ -8,7 +8,6 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from spendlens.functions.categories import CATEGORIES
 from spendlens.functions.sigfig import with_two_significant_text
 from spendlens.operators import bayes, collab, evaluation, payments, places, products, profiles
 
@@ -127,7 +126,7 @@ def test_naive_bayes_example(spark):
         "example_id long, label string, features map<string,double>")
     model = bayes.fit(bayes.counts_from_examples(examples))
     profile = spark.createDataFrame([(1, 0.5, 0.3, 0.2)], "uno long, a double, b double, c double")
-    terms = bayes.model_terms(model, CATEGORIES)
+    terms = bayes.model_terms(model, ("a", "b", "c"))
     scores = {}
     for label in terms:
         prior, lls = terms[label]
