@@ -6,6 +6,10 @@ of starting positions with one anchor, and only stretches that share an anchor
 can hold a repeated string.  Those are brought together, a Burrows-Wheeler
 transform is made of them, and breadth-first backward extension derives their
 common prefixes by increasing length, up to the minimum.
+
+An anchor with more different surroundings than one transform can take, such as
+a phrase in a third of all documents, is split instead: each string around it
+is counted on its own.
 """
 
 from __future__ import annotations
@@ -26,6 +30,8 @@ MIN_BYTES = 200
 ANCHOR_BYTES = 64  # a power of two
 # Text that one transform covers, so that it fits a processor's cache; a single anchor's stretches may need more.
 TRANSFORM_BYTES = 1 << 16
+# Different stretches of one anchor that a transform takes.
+CROWDED = 10_000
 END = 0xFF  # a byte that UTF-8 never uses
 
 
@@ -151,8 +157,8 @@ def _places(docs: DataFrame, length: int) -> DataFrame:
         cut, "doc bigint, first bigint, count bigint, anchor bigint, content bigint")
 
 
-def _shared_anchors(docs: DataFrame, length: int) -> DataFrame:
-    """Anchors of more than one stretch."""
+def _shared_anchors(docs: DataFrame, length: int, crowded: int) -> DataFrame:
+    """Anchors of more than one stretch, and whether they have ``many``."""
 
     def list_anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -161,10 +167,31 @@ def _shared_anchors(docs: DataFrame, length: int) -> DataFrame:
                                              names=["anchor"])
 
     return docs.select("text").mapInArrow(list_anchors, "anchor bigint").groupBy("anchor").count().where(
-        "count > 1").select("anchor")
+        "count > 1").select("anchor", (F.col("count") > crowded).alias("many"))
+
+
+def _count_strings(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
+    """Repeated strings of the ``wanted`` stretches, found by counting each string.
+
+    Returns ``content``, ``a`` and ``b`` like the search by transforms.  No task
+    sees a whole anchor: Spark adds up the counts.
+    """
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text, wanted in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                rows = [(xxhash.xxh3_128_digest(text[w["first"] + k:w["first"] + k + length]), w["content"], k, 1 + w["twice"])
+                        for w in wanted for k in range(w["count"])]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
+                    zip(*rows), (pa.binary(), pa.int64(), pa.int64(), pa.int64()))], names=["string", "content", "a", "n"])
 
+    strings = docs.join(wanted, "doc").select("text", "wanted").mapInArrow(
+        cut, "string binary, content bigint, a bigint, n bigint")
+    repeated = strings.groupBy("string").agg(F.sum("n").alias("times")).where("times > 1")
+    return strings.join(repeated, "string").select("content", "a", (F.col("a") + length).alias("b"))
 
-def repeated_spans(docs: DataFrame, length: int = MIN_BYTES) -> DataFrame:
+
+def repeated_spans(docs: DataFrame, length: int = MIN_BYTES, crowded: int = CROWDED) -> DataFrame:
     """``doc`` and its ``spans`` of repeated bytes, as structs of ``first`` and ``end``, which may overlap.
 
     ``docs`` has ``doc_id``, ``doc``, a key, and ``text``, UTF-8 bytes.  Equal
@@ -172,12 +199,20 @@ def repeated_spans(docs: DataFrame, length: int = MIN_BYTES) -> DataFrame:
     it has copies, and what is found is joined back to every place.
     """
     spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "repeats")
-    _places(docs, length).join(_shared_anchors(docs, length), "anchor").write.parquet(folder)
-    places = spark.read.parquet(folder)
-    wanted = places.groupBy("anchor", "content").agg(
-        F.count("*").alias("copies"), F.min(F.struct("doc", "first", "count")).alias("at")).groupBy("at.doc").agg(
-        F.collect_list(F.struct("at.first", "at.count", "anchor", "content",
-                                (F.col("copies") > 1).alias("twice"))).alias("wanted"))
+    _places(docs, length).join(_shared_anchors(docs, length, crowded), "anchor").write.parquet(f"{folder}/places")
+    places = spark.read.parquet(f"{folder}/places")
+    (places.where("many").select("anchor", "content").distinct().groupBy("anchor").count()
+     .where(F.col("count") > crowded).select("anchor").write.parquet(f"{folder}/split"))
+    split = spark.read.parquet(f"{folder}/split")
+    contents = places.groupBy("anchor", "content").agg(
+        F.count("*").alias("copies"), F.min(F.struct("doc", "first", "count")).alias("at"))
+
+    def by_document(contents: DataFrame) -> DataFrame:
+        return contents.groupBy("at.doc").agg(F.collect_list(F.struct(
+            "at.first", "at.count", "anchor", "content", (F.col("copies") > 1).alias("twice"))).alias("wanted"))
+
+    any_split = not split.isEmpty()
+    wanted = by_document(contents.join(split, "anchor", "left_anti") if any_split else contents)
 
     def fetch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -218,11 +253,13 @@ def repeated_spans(docs: DataFrame, length: int = MIN_BYTES) -> DataFrame:
 
     found = texts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         search, "content bigint, a bigint, b bigint").distinct()
+    if any_split:
+        found = found.union(_count_strings(docs, by_document(contents.join(split, "anchor", "left_semi")), length))
     return places.join(found, "content").groupBy("doc").agg(F.collect_set(F.struct(
         (F.col("first") + F.col("a")).alias("first"), (F.col("first") + F.col("b")).alias("end"))).alias("spans"))
 
 
-def remove_repeats(docs: DataFrame, length: int = MIN_BYTES) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = MIN_BYTES, crowded: int = CROWDED) -> DataFrame:
     """Each document's bytes without those that a repeated string of ``length`` bytes covers.
 
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (runs of removed
@@ -231,7 +268,7 @@ def remove_repeats(docs: DataFrame, length: int = MIN_BYTES) -> DataFrame:
     ``doc_id`` and text are copies of each other.
     """
     keyed = docs.select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("doc"), utf8(F.col("text")).alias("text"))
-    spans = repeated_spans(keyed, length)
+    spans = repeated_spans(keyed, length, crowded)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -244,7 +244,8 @@ def test_mix_comes_near_its_targets(spark, none):
     assert mix_sources(empty).count() == 0
 
 
-def test_repeated_strings_go_and_the_rest_stays(spark, none):
+@pytest.mark.parametrize("crowded", [repeats.CROWDED, 1])
+def test_repeated_strings_go_and_the_rest_stays(spark, none, crowded):
     pick = random.Random(6)
     make = lambda n: "".join(pick.choice("abcdé ") for _ in range(n))
     shared = make(300)
@@ -263,7 +264,8 @@ def test_repeated_strings_go_and_the_rest_stays(spark, none):
                 gone[i:i + 200] = b"\1" * 200
         want.append((d, len(t), sum(gone), len(re.findall(b"\1+", gone)), bytes(c for c, g in zip(t, gone) if not g)))
     table = spark.createDataFrame(rows, "doc_id bigint, text string")
-    got = [(r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in repeats.remove_repeats(table).collect()]
+    got = [(r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in
+           repeats.remove_repeats(table, crowded=crowded).collect()]
     assert sorted(got) == sorted(want)
     assert repeats.remove_repeats(none).count() == 0
 
