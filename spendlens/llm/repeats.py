@@ -199,7 +199,10 @@ def repeated_spans(docs: DataFrame, length: int = MIN_BYTES, crowded: int = CROW
     it has copies, and what is found is joined back to every place.
     """
     spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "repeats")
-    _places(docs, length).join(_shared_anchors(docs, length, crowded), "anchor").write.parquet(f"{folder}/places")
+    # Joined from a table, not from the count itself, so that Spark can divide an anchor that fills a partition.
+    _shared_anchors(docs, length, crowded).write.parquet(f"{folder}/anchors")
+    shared = spark.read.parquet(f"{folder}/anchors").hint("merge")
+    _places(docs, length).join(shared, "anchor").write.parquet(f"{folder}/places")
     places = spark.read.parquet(f"{folder}/places")
     (places.where("many").select("anchor", "content").distinct().groupBy("anchor").count()
      .where(F.col("count") > crowded).select("anchor").write.parquet(f"{folder}/split"))
