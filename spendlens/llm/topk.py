@@ -73,12 +73,15 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
         F.abs(x) < float("inf")))
     whole = vectors.where(usable).select("vec_id", F.transform(
         "embedding", lambda x: F.floor(x.cast("double") * SCALE).cast("double")).alias("v"), is_query.alias("asks"))
+    # Before the cells cut to their best, or repeated rows would take the places of others.
+    whole = whole.groupBy("vec_id", "v").agg(F.bool_or("asks").alias("asks")).withColumn(
+        "key", F.xxhash64("vec_id", "v"))
     total = whole.agg(F.count("*").alias("n"), F.count_if("asks").alias("asks")).first()
     rows, cols = -(-total["asks"] // BLOCK_QUERIES) or 1, -(-total["n"] // BLOCK_VECTORS) or 1
-    block = lambda n: F.pmod(F.xxhash64("vec_id", "v"), F.lit(n)).cast("int")
-    asked = whole.where("asks").select(F.lit(True).alias("asks"), "vec_id", "v", block(rows).alias("r"),
+    block = lambda n: F.pmod("key", F.lit(n)).cast("int")
+    asked = whole.where("asks").select(F.lit(True).alias("asks"), "vec_id", "v", "key", block(rows).alias("r"),
                                        F.explode(F.sequence(F.lit(0), F.lit(cols - 1))).alias("c"))
-    given = whole.select(F.lit(False).alias("asks"), "vec_id", "v",
+    given = whole.select(F.lit(False).alias("asks"), "vec_id", "v", "key",
                          F.explode(F.sequence(F.lit(0), F.lit(rows - 1))).alias("r"), block(cols).alias("c"))
 
     def search(table: pa.Table) -> pa.Table:
@@ -88,18 +91,18 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
         flat[np.arange(flat.shape[1]) < lengths[:, None]] = lists.flatten().to_numpy()
         ids, asks = table["vec_id"].to_numpy(), table["asks"].to_numpy(zero_copy_only=False).astype(bool)
         order = np.flatnonzero(~asks)[np.argsort(ids[~asks], kind="stable")]
-        known, questions = ids[order], np.flatnonzero(asks)
+        known, keys, questions = ids[order], table["key"].to_numpy()[order], np.flatnonzero(asks)
         out = []
         for at in range(0, len(questions), 256):
             part = questions[at:at + 256]
             own = np.stack([np.searchsorted(known, ids[part], side) for side in ("left", "right")], 1)
             for q, members, exact in top_in_block(flat[part], flat[order], own, k):
-                out += [(ids[part[q]], known[m], int(s)) for m, s in zip(members, exact)]
-        columns = list(zip(*out)) or [[], [], []]
-        return pa.table([pa.array(c, pa.int64()) for c in columns], names=["query_id", "vec_id", "score"])
+                out += [(ids[part[q]], known[m], int(s), keys[m]) for m, s in zip(members, exact)]
+        columns = list(zip(*out)) or [[], [], [], []]
+        return pa.table([pa.array(c, pa.int64()) for c in columns], names=["query_id", "vec_id", "score", "key"])
 
     cells = asked.union(given).groupBy("r", "c")
-    found = cells.applyInArrow(search, "query_id bigint, vec_id bigint, score bigint").distinct()
+    found = cells.applyInArrow(search, "query_id bigint, vec_id bigint, score bigint, key bigint").distinct()
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score")

@@ -216,6 +216,15 @@ def test_top_k_equals_all_products(spark, n, width):
     assert top_k(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_top_k_counts_repeated_rows_once(spark):
+    rows = [(0, [1.0, 0.0])] + [(i, [1.0 - i / 16, 0.5]) for i in range(1, 9)]
+    table = spark.createDataFrame(rows + [rows[1]] * 4 + [rows[0]], "vec_id bigint, embedding array<float>")
+    got = top_k(table, F.col("vec_id") == 0).orderBy("rank").collect()
+    assert [(r.rank, r.vec_id) for r in got] == [(i, i) for i in range(1, 6)]
+    twin = spark.createDataFrame([rows[0], (1, [1.0, 0.5]), (1, [1.0, 0.25]), (2, [0.5, 0.0])], table.schema)
+    assert [r.vec_id for r in top_k(twin, F.col("vec_id") == 0, 2).orderBy("rank").collect()] == [1, 1]
+
+
 def test_mix_comes_near_its_targets(spark, none):
     pick = random.Random(4)
     rows = [(i, pick.choice(["a", "b", "b", "b", "b", "c", None, "é"]), pick.choice([0, 1, 5, 80, 2000])) for i in range(3000)]
