@@ -14,6 +14,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +23,8 @@ from .words import utf8
 EXPRESSION_BYTES = 6
 PASSAGE = 10  # expressions, each starting one byte after the last
 DISCOUNT = 0.75
-SLOT_BITS = 22  # expressions share this many slots of the model that tasks hold
+RANGE_EXPRESSIONS = 1 << 20  # expressions of the model that a task holds at a time, about
+HELD_EXPRESSIONS = 1 << 21  # expressions of texts that a task looks up together, about
 CALIBRATION = 5  # one in so many learning rows sets the threshold and isn't counted
 BINS, WIDEST = 4000, 20.0
 # Letters in lower case; all else in ASCII ends words.
@@ -40,10 +42,6 @@ def expressions(text: bytes) -> np.ndarray:
     return found
 
 
-def _slot(found: np.ndarray) -> np.ndarray:
-    return (found.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)
-
-
 def count_expressions(docs: DataFrame) -> DataFrame:
     """How often each ``expression`` occurs in toxic and in ordinary texts (``text``, ``toxic``)."""
 
@@ -88,41 +86,85 @@ def kneser_ney(counts: DataFrame) -> DataFrame:
         return F.log(seen + DISCOUNT * sums[f"{c}_kinds"] / sums[f"{c}_all"] * shared)
 
     return counts.join(spread, tail == F.col("tail")).select(
-        "expression", (F.col("toxic") + F.col("ordinary")).alias("n"),
-        (log_probability("toxic") - log_probability("ordinary")).alias("evidence"))
+        "expression", (log_probability("toxic") - log_probability("ordinary")).alias("evidence"))
 
 
-def model_slots(evidence: DataFrame) -> np.ndarray:
-    """The evidence in 2^22 slots, whatever the number of expressions; slots average what they share."""
-
-    def fold(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(_slot(batch.column(0).to_numpy()).astype(np.int32)), *batch.columns[1:]],
-                names=["slot", "n", "evidence"])
-
-    slots = (evidence.mapInArrow(fold, "slot int, n bigint, evidence double").groupBy("slot")
-             .agg((F.sum(F.col("n") * F.col("evidence")) / F.sum("n")).cast("float").alias("evidence")).toArrow())
-    model = np.zeros(1 << SLOT_BITS, np.float32)
-    model[slots["slot"].to_numpy()] = slots["evidence"].to_numpy()
-    return model
+def model_ranges(evidence: DataFrame, size: int = RANGE_EXPRESSIONS) -> list[Broadcast]:
+    """The evidence of every expression, as sorted expressions and their values in ranges of about ``size``.
 
+    The number of ranges grows with the expressions; the driver and each task hold one range at a time.
+    """
 
-def strongest_passage(text: bytes, model: np.ndarray) -> float:
-    """Highest mean evidence of a passage of the text."""
-    running = np.concatenate([[0.0], np.cumsum(model[_slot(expressions(text))], dtype=np.float64)])
-    width = min(PASSAGE, len(running) - 1)
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                yield pa.RecordBatch.from_arrays([pa.array([c.to_numpy().tobytes()]) for c in batch.columns],
+                                                 names=["expressions", "values"])
+
+    context, ranges, held = evidence.sparkSession.sparkContext, [], []
+
+    def send() -> None:
+        keys, values = (b"".join(part) for part in zip(*held))
+        ranges.append(context.broadcast((np.frombuffer(keys, np.int64), np.frombuffer(values, np.float64))))
+        held.clear()
+
+    packed = evidence.select("expression", "evidence").orderBy("expression").mapInArrow(
+        pack, "expressions binary, values binary")
+    for row in packed.toLocalIterator():
+        held.append((row["expressions"], row["values"]))
+        if sum(len(keys) for keys, _ in held) >= 8 * size:
+            send()
+    if held:
+        send()
+    return ranges
+
+
+def look_up(found: np.ndarray, ranges: list[Broadcast]) -> np.ndarray:
+    """The evidence of each expression in ``found``; 0 where the model doesn't have it."""
+    distinct, at = np.unique(found, return_inverse=True)
+    evidence = np.zeros(len(distinct))
+    for part in ranges:
+        keys, values = part.value
+        if len(ranges) > 1:
+            vars(part).pop("_value", None)  # else the worker would keep every range it has read
+        low, high = np.searchsorted(distinct, keys[0]), np.searchsorted(distinct, keys[-1], "right")
+        place = np.searchsorted(keys, distinct[low:high])
+        evidence[low:high] = np.where(keys[place] == distinct[low:high], values[place], 0.0)
+    return evidence[at]
+
+
+def strongest_passage(evidence: np.ndarray) -> float:
+    """Highest mean evidence of a passage of a text, given the evidence of its expressions in order."""
+    running = np.concatenate([[0.0], np.cumsum(evidence)])
+    width = min(PASSAGE, len(evidence))
     return float((running[width:] - running[:-width]).max() / PASSAGE)
 
 
-def _evidence(docs: DataFrame, model) -> DataFrame:
+def _evidence(docs: DataFrame, ranges: list[Broadcast]) -> DataFrame:
     """``doc_id``, ``label`` and the ``evidence`` of the strongest passage."""
 
     def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, labels, held, size = [], [], [], 0
+
+        def settle() -> pa.RecordBatch:
+            ends = np.cumsum([len(found) for found in held])
+            passages = np.split(look_up(np.concatenate(held), ranges), ends[:-1])
+            return pa.RecordBatch.from_arrays(
+                [pa.array(ids, pa.int64()), pa.array(labels, pa.int32()),
+                 pa.array([strongest_passage(p) for p in passages], pa.float64())],
+                names=["doc_id", "label", "evidence"])
+
         for batch in batches:
-            found = [strongest_passage(text, model.value) for text in batch.column(2).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(found, pa.float64())],
-                                             names=["doc_id", "label", "evidence"])
+            for doc_id, label, text in zip(*(c.to_pylist() for c in batch.columns)):
+                ids.append(doc_id)
+                labels.append(label)
+                held.append(expressions(text))
+                size += len(held[-1])
+                if size >= HELD_EXPRESSIONS:
+                    yield settle()
+                    ids, labels, held, size = [], [], [], 0
+        if held:
+            yield settle()
 
     return docs.select(F.col("doc_id").cast("long"), "label", utf8(F.col("text")).alias("text")).mapInArrow(
         judge, "doc_id bigint, label int, evidence double")
@@ -151,12 +193,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, cut: float = 0.7) -> Data
     or empty, scores low, as does everything when there is nothing to learn
     from.  Rows that repeat are scored alike.
     """
-    spark = docs.sparkSession
     known = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
     learning = docs.select("doc_id", "text").join(known.hint("shuffle_hash"), "doc_id")
     counted = F.pmod(F.xxhash64("doc_id"), F.lit(CALIBRATION)) > 0
-    model = spark.sparkContext.broadcast(model_slots(kneser_ney(count_expressions(
-        learning.where(counted).select("text", F.col("label").alias("toxic"))))))
+    model = model_ranges(kneser_ney(count_expressions(
+        learning.where(counted).select("text", F.col("label").alias("toxic")))))
     binned = F.round(F.least("evidence", F.lit(WIDEST)) * (BINS / WIDEST)).cast("int")
     bins = (_evidence(learning.where(~counted), model).groupBy(binned.alias("bin"))
             .agg(F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") != 1).alias("ordinary"))

@@ -25,7 +25,7 @@ from spendlens.llm.packing import best_fit_ranges, pack_documents
 from spendlens.llm.quality import score_quality
 from spendlens.llm.tokencounts import count_tokens
 from spendlens.llm.topk import top_k
-from spendlens.llm.toxicity import score_toxicity
+from spendlens.llm.toxicity import look_up, model_ranges, score_toxicity
 from spendlens.session import run_dir
 
 WORDS = "river stone light over under green seven walking table of the and then märz straße".split()
@@ -346,3 +346,24 @@ def test_classifiers_are_right_on_held_out_rows(spark, score, place):
     assert np.mean(held) >= 0.95
     assert score(table.limit(0), known).count() == 0
     assert score(table, known.limit(0)).count() == len(rows)
+
+
+def test_a_rare_insult_keeps_its_own_evidence(spark):
+    # Made-up words; their letters fall together with the insult's when hashed by the golden ratio to 22 bits.
+    common = "mareno fodiso gokeet daatat azocli duixqa qoolat yateun".split()
+    pick, rows = random.Random(11), []
+    for i in range(600):
+        text = "grubblehead" if i % 20 == 0 else " ".join(pick.choice(common) for _ in range(150))
+        rows.append((i, text, int(i % 20 == 0)))
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    got = score_toxicity(table, table.where("doc_id % 3 < 2")).where("doc_id % 3 = 2").collect()
+    assert {r.doc_id for r in got if r.predicted} == {i for i in range(600) if i % 20 == 0 and i % 3 == 2}
+
+
+def test_evidence_is_found_in_every_range(spark):
+    table = spark.range(0, 90_000, 3).select(F.col("id").alias("expression"), (F.col("id") / 7).alias("evidence"))
+    ranges = model_ranges(table, size=1000)
+    found = np.random.default_rng(2).integers(-5, 90_005, 5000)
+    known = (found % 3 == 0) & (found >= 0) & (found < 90_000)
+    assert len(ranges) > 1 and np.array_equal(look_up(found, ranges), np.where(known, found / 7, 0))
+    assert model_ranges(table.limit(0)) == []
