@@ -15,7 +15,7 @@ from spendlens.llm.linededup import remove_repeated_lines
 from spendlens.llm.mixing import mix_sources
 from spendlens.llm.packing import pack_documents
 from spendlens.llm.quality import score_quality
-from spendlens.llm.simhash import near_duplicates
+from spendlens.llm.simhash import one_of_each_group
 from spendlens.llm.words import word_count
 from spendlens.session import run_dir
 
@@ -35,17 +35,14 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group."""
-    kept = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(COLUMNS)
+    """One row of each near-duplicate group, the one with the smallest id."""
+    return one_of_each_group(docs.select(COLUMNS))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the weighted mix of sources takes them."""
-    copies = mix_sources(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))).select(
-        "row.doc_id", "copies").where("copies > 0")
-    taken = docs.join(copies, "doc_id")
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(COLUMNS)
+    taken = mix_sources(docs.select(*COLUMNS, word_count(F.col("text")).alias("size"))).where("copies > 0")
+    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*").select(COLUMNS)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from .components import connected_components
 from .words import utf8
@@ -135,6 +136,35 @@ def link_fingerprints(prints: DataFrame, distance: int = DISTANCE) -> DataFrame:
     return sorted_entries.mapInArrow(meet, "a bigint, b bigint").distinct()
 
 
+def _rooted(prints: DataFrame, distance: int) -> DataFrame:
+    """``fingerprint``, its smallest ``doc_id`` as ``first``, and the ``root`` fingerprint of its group, never null."""
+    classes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
+    roots = connected_components(link_fingerprints(classes, distance))
+    return classes.join(roots, classes["fingerprint"] == roots["node"], "left").select(
+        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
+
+
+def one_of_each_group(docs: DataFrame, shingle: int = SHINGLE_WORDS, distance: int = DISTANCE) -> DataFrame:
+    """Exactly one row of ``docs`` for each near-duplicate group: the one with the smallest ``doc_id``.
+
+    Rows without an id come last; among equal ids, the smallest in the other
+    columns stays.  Groups are those of ``near_duplicates``.
+    """
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
+                       utf8(F.col("text")).alias("text"))
+
+    def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            prints = [fingerprint(text, shingle) for text in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints, pa.int64())],
+                                             names=["row", "fingerprint"])
+
+    signed = rows.mapInArrow(sign, StructType([rows.schema["row"], StructField("fingerprint", LongType())])).persist()
+    rooted = _rooted(signed.select("row.doc_id", "fingerprint"), distance).select("fingerprint", "root")
+    first = F.min(F.struct(F.col("row.doc_id").isNull().alias("unnamed"), F.col("row.doc_id"), "row"))
+    return signed.join(rooted, "fingerprint").groupBy("root").agg(first.alias("first")).select("first.row.*")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, distance: int = DISTANCE) -> DataFrame:
     """``doc_id``, ``fingerprint`` and ``component_id``, the smallest ``doc_id`` of its near-duplicate group.
 
@@ -145,10 +175,7 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, distance: int
     has a null ``component_id``.
     """
     prints = fingerprints(docs, shingle).persist()
-    classes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-    roots = connected_components(link_fingerprints(classes, distance))
-    rooted = classes.join(roots, classes["fingerprint"] == roots["node"], "left").select(
-        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
+    rooted = _rooted(prints, distance)
     named = rooted.join(rooted.groupBy("root").agg(F.min("first").alias("component_id")), "root")
     return prints.join(named.select("fingerprint", "component_id"), "fingerprint").select(
         "doc_id", "fingerprint", "component_id")

@@ -16,6 +16,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from spendlens.llm import repeats, similarity, simhash
 from spendlens.llm.components import connected_components
 from spendlens.llm.encoders import encoder
@@ -367,3 +368,19 @@ def test_evidence_is_found_in_every_range(spark):
     known = (found % 3 == 0) & (found >= 0) & (found < 90_000)
     assert len(ranges) > 1 and np.array_equal(look_up(found, ranges), np.where(known, found / 7, 0))
     assert model_ranges(table.limit(0)) == []
+
+
+def pipeline_rows(spark, rows):
+    """Documents with all columns of the pipeline from (doc_id, text)."""
+    return spark.createDataFrame([(d, t, "en", "s", len(t)) for d, t in rows],
+                                 "doc_id bigint, text string, lang string, source string, n_chars bigint")
+
+
+def test_a_document_delivered_again_and_again_counts_once(spark):
+    pick = random.Random(12)
+    texts = [sentence(pick, 60) for _ in range(4)]
+    table = pipeline_rows(spark, [(1, texts[0])] * 5 + [(2, texts[1]), (3, texts[1]), (4, texts[2])])
+    kept = corpus_pipeline.keep_one_of_each_group(spark, table, "")
+    assert sorted(map(tuple, kept.select("doc_id", "text").collect())) == [(1, texts[0]), (2, texts[1]), (4, texts[2])]
+    # One source is taken one and a half times.
+    assert 11 <= corpus_pipeline.mix(spark, table, "").count() <= 13
