@@ -3,7 +3,8 @@
 Poor documents go, then passages of lines that an earlier document has, then
 all but one of each group of near-duplicates; what is left is mixed by source
 and packed.  A stage takes a session, the documents its predecessor kept and
-the table folder, and returns the documents for the next one.
+the table folder, and returns the documents for the next one.  Every row is judged by itself, also
+one without a ``doc_id``.
 """
 
 from __future__ import annotations
@@ -24,9 +25,8 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    scores = score_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    poor = scores.where("predicted = 0").select("doc_id").distinct()
-    return docs.join(poor, "doc_id", "left_anti").select(COLUMNS)
+    scores = score_quality(docs.select(COLUMNS), spark.read.parquet(f"{sf_dir}/labels.parquet"), whole=True)
+    return scores.where("predicted = 1").select("row.*")
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

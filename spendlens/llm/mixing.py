@@ -52,7 +52,9 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: floa
     """
     targets = source_targets(docs.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most)
     stratum = F.floor(8 * F.log2(F.col("size") + 1))
-    ranked = rank_within(docs, F.col("source"), F.col("doc_id"), stratum)
+    # Rows without an id are spread by their values, or one task would sort them all.
+    key = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns]))
+    ranked = rank_within(docs, F.col("source"), key, stratum)
     offset = F.pmod(F.xxhash64(F.col("source"), F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
     each = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     passed = F.floor((F.col("rank") + 1) * each + offset) - F.floor(F.col("rank") * each + offset)

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from .words import utf8
 
@@ -58,28 +59,34 @@ def fit_preferences(features: np.ndarray, good: np.ndarray, seed: int = 5) -> np
 
 
 def _strengths(docs: DataFrame, weights: np.ndarray | None) -> DataFrame:
-    """``doc_id``, ``good`` and the strength as ``found``, or the features where there are no weights yet."""
+    """``doc_id``, ``good`` and the strength as ``found``, or the features where there are no weights yet.
+
+    Columns of ``docs`` after ``doc_id``, ``good`` and ``text`` go along.
+    """
+    given = docs.select(F.col("doc_id").cast("long"), "good", utf8(F.col("text")).alias("text"), *docs.columns[3:])
+    kind = ArrayType(DoubleType()) if weights is None else DoubleType()
+    schema = StructType([*given.schema[:2], StructField("found", kind), *given.schema[3:]])
 
     def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [text_features(text) for text in batch.column(2).to_pylist()]
             found = pa.array([r.tolist() for r in rows], pa.list_(pa.float64())) if weights is None else pa.array(
                 [float(r @ weights) for r in rows], pa.float64())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], found], names=["doc_id", "good", "found"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], found, *batch.columns[3:]], names=schema.names)
 
-    return docs.select(F.col("doc_id").cast("long"), "good", utf8(F.col("text")).alias("text")).mapInArrow(
-        judge, f"doc_id bigint, good int, found {'array<double>' if weights is None else 'double'}")
+    return given.mapInArrow(judge, schema)
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, cut: float = 0.7,
-                  learning_rows: int = LEARNING_ROWS) -> DataFrame:
+                  learning_rows: int = LEARNING_ROWS, whole: bool = False) -> DataFrame:
     """``doc_id``, ``score`` (0 to 1) and ``predicted`` (1 from ``cut`` on) for each row of ``docs``.
 
     ``labels`` has ``doc_id`` and ``quality`` for the rows to learn from; null
     labels are left out.  The weights are fitted on at most ``learning_rows``
     of them.  The score passes ``cut`` at the quantile of strengths that is the
     labels' share of poor documents.  Null and empty texts are scored like any
-    other; with no label of either kind, every document scores ``cut``.
+    other; with no label of either kind, every document scores ``cut``.  With
+    ``whole``, each result also has its row of ``docs`` as the struct ``row``.
     """
     known = (labels.where("doc_id is not null and quality is not null")
              .groupBy("doc_id").agg(F.min("quality").cast("int").alias("good"))
@@ -94,5 +101,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, cut: float = 0.7,
         middle = float(np.quantile(strengths, (~good).mean(), method="midpoint"))
         scale = float(np.std(strengths)) / 4 or 1.0
     score = 1 / (1 + F.exp(-((F.col("found") - middle) / scale + float(np.log(cut / (1 - cut))))))
-    return _strengths(docs.select("doc_id", F.lit(None).cast("int").alias("good"), "text"), weights).select(
-        "doc_id", score.alias("score"), (F.col("found") >= middle).cast("int").alias("predicted"))
+    row = [F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")] if whole else []
+    return _strengths(docs.select("doc_id", F.lit(None).cast("int").alias("good"), "text", *row), weights).select(
+        "doc_id", score.alias("score"), (F.col("found") >= middle).cast("int").alias("predicted"),
+        *["row"] * whole)

@@ -384,3 +384,17 @@ def test_a_document_delivered_again_and_again_counts_once(spark):
     assert sorted(map(tuple, kept.select("doc_id", "text").collect())) == [(1, texts[0]), (2, texts[1]), (4, texts[2])]
     # One source is taken one and a half times.
     assert 11 <= corpus_pipeline.mix(spark, table, "").count() <= 13
+
+
+def test_documents_without_an_id_are_judged_like_others(spark, tmp_path):
+    rows, _, _, known = labelled(spark)
+    known.write.parquet(str(tmp_path / "labels.parquet"))
+    good, poor = rows[2][1] + " river", rows[1][1] + " RIVER!!"
+    table = pipeline_rows(spark, [r for r in rows[:400]] + [(None, good), (None, poor)])
+    kept = corpus_pipeline.keep_good(spark, table, str(tmp_path))
+    assert [r.text for r in kept.where("doc_id is null").collect()] == [good]
+    pick = random.Random(13)
+    unnamed = pipeline_rows(spark, [(None, sentence(pick, 60)) for _ in range(6)])
+    alone = corpus_pipeline.keep_one_of_each_group(spark, unnamed.union(unnamed), "")
+    assert sorted(r.text for r in alone.collect()) == sorted(r.text for r in unnamed.collect())
+    assert 8 <= corpus_pipeline.mix(spark, unnamed, "").count() <= 10
