@@ -77,29 +77,50 @@ def _strengths(docs: DataFrame, weights: np.ndarray | None) -> DataFrame:
     return given.mapInArrow(judge, schema)
 
 
+def nth_smallest(strengths: DataFrame, n: int, few: int = LEARNING_ROWS) -> float:
+    """The exact ``n``-th smallest ``found``, from 1; counts by bins narrow the rows down until ``few`` are left."""
+    while True:
+        low, high, rows = strengths.agg(F.min("found"), F.max("found"), F.count("*")).first()
+        if low == high:
+            return low
+        if rows <= few:
+            return sorted(r["found"] for r in strengths.select("found").collect())[n - 1]
+        place = F.floor((F.col("found") - low) / (high - low) * 1000)
+        for at, count in strengths.groupBy(place.alias("at")).count().orderBy("at").collect():
+            if n <= count:
+                break
+            n -= count
+        strengths = strengths.where(place == at)
+
+
 def score_quality(docs: DataFrame, labels: DataFrame, cut: float = 0.7,
                   learning_rows: int = LEARNING_ROWS, whole: bool = False) -> DataFrame:
     """``doc_id``, ``score`` (0 to 1) and ``predicted`` (1 from ``cut`` on) for each row of ``docs``.
 
     ``labels`` has ``doc_id`` and ``quality`` for the rows to learn from; null
     labels are left out.  The weights are fitted on at most ``learning_rows``
-    of them.  The score passes ``cut`` at the quantile of strengths that is the
-    labels' share of poor documents.  Null and empty texts are scored like any
+    of them.  The score passes ``cut`` at the quantile of all labelled rows'
+    strengths that is their share of poor documents.  Null and empty texts are scored like any
     other; with no label of either kind, every document scores ``cut``.  With
     ``whole``, each result also has its row of ``docs`` as the struct ``row``.
     """
     known = (labels.where("doc_id is not null and quality is not null")
-             .groupBy("doc_id").agg(F.min("quality").cast("int").alias("good"))
-             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(learning_rows))
-    learned = _strengths(docs.select("doc_id", "text").join(F.broadcast(known), "doc_id"), None).toArrow()
+             .groupBy("doc_id").agg(F.min("quality").cast("int").alias("good")))
+    some = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(learning_rows)
+    learned = _strengths(docs.select("doc_id", "text").join(F.broadcast(some), "doc_id").select(
+        "doc_id", "good", "text"), None).toArrow()
     good = learned["good"].to_numpy().astype(bool)
     features = np.array([text_features(b""), *learned["found"].to_pylist()], float)[1:]
     weights = fit_preferences(features, good)
     middle, scale = 0.0, 1.0
     if weights.any():
-        strengths = features @ weights
-        middle = float(np.quantile(strengths, (~good).mean(), method="midpoint"))
-        scale = float(np.std(strengths)) / 4 or 1.0
+        # Strengths meet their labels after the texts are judged, so that no text is shuffled.
+        judged = _strengths(docs.select("doc_id", F.lit(None).cast("int").alias("good"), "text"), weights)
+        strengths = judged.select("doc_id", "found").join(known, "doc_id").select("good", "found").persist()
+        poor, spread = strengths.agg(F.count_if(F.col("good") == 0), F.stddev_pop("found")).first()
+        middle = (nth_smallest(strengths, poor) + nth_smallest(strengths, poor + 1)) / 2
+        scale = spread / 4 or 1.0
+        strengths.unpersist()
     score = 1 / (1 + F.exp(-((F.col("found") - middle) / scale + float(np.log(cut / (1 - cut))))))
     row = [F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")] if whole else []
     return _strengths(docs.select("doc_id", F.lit(None).cast("int").alias("good"), "text", *row), weights).select(

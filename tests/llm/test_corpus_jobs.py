@@ -23,7 +23,7 @@ from spendlens.llm.encoders import encoder
 from spendlens.llm.linededup import remove_repeated_lines
 from spendlens.llm.mixing import mix_sources
 from spendlens.llm.packing import best_fit_ranges, pack_documents
-from spendlens.llm.quality import score_quality
+from spendlens.llm.quality import nth_smallest, score_quality
 from spendlens.llm.tokencounts import count_tokens
 from spendlens.llm.topk import top_k
 from spendlens.llm.toxicity import look_up, model_ranges, score_toxicity
@@ -398,3 +398,19 @@ def test_documents_without_an_id_are_judged_like_others(spark, tmp_path):
     alone = corpus_pipeline.keep_one_of_each_group(spark, unnamed.union(unnamed), "")
     assert sorted(r.text for r in alone.collect()) == sorted(r.text for r in unnamed.collect())
     assert 8 <= corpus_pipeline.mix(spark, unnamed, "").count() <= 10
+
+
+def test_quality_threshold_comes_from_all_labelled_rows(spark):
+    pick, rows = random.Random(14), []
+    for i in range(600):  # classes overlap, so that the threshold decides
+        words = sentence(pick, 60).split()
+        shouted = pick.gauss(20 if i % 3 else 30, 8)
+        rows.append((i, " ".join(w.upper() if k < shouted else w for k, w in enumerate(words)), int(i % 3 > 0)))
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, quality int")
+    assert score_quality(table, table, learning_rows=40).where("predicted = 0").count() == 200
+
+
+def test_nth_smallest_is_exact(spark):
+    values = np.random.default_rng(3).normal(0, 1, 3000).round(2) ** 5
+    table = spark.createDataFrame([(float(v),) for v in values], "found double").persist()
+    assert [nth_smallest(table, n, few=5) for n in (1, 1500, 3000)] == np.sort(values)[[0, 1499, 2999]].tolist()
