@@ -10,8 +10,8 @@ from functools import lru_cache
 import numpy as np
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
-# Distinct words whose ids a worker keeps; the memory is emptied beyond it.
-REMEMBERED_WORDS = 500_000
+# New words after which a worker drops those it has not met since the last time it did so.
+REMEMBERED_WORDS = 300_000
 
 # What may follow a word's letters without changing their ids.
 PUNCTUATION = string.punctuation.encode()
@@ -31,11 +31,15 @@ class _Words(dict):
 
     ``bare`` is the same tokenizer without its word-splitting pattern, which
     costs most of the time and leaves a word of letters alone anyway.
+
+    Words met lately are in the dictionary itself.  Once these are too many,
+    they become ``earlier`` and displace the ones before; a word met again
+    moves back, so frequent words are encoded once and rare ones don't pile up.
     """
 
     def __init__(self, model, bare):
         super().__init__()
-        self.model, self.bare = model, bare
+        self.model, self.bare, self.earlier = model, bare, {}
         names = model.get_vocab()
         self.ends = np.zeros(max(names.values()) + 1, bool)
         self.ends[[i for name, i in names.items() if name.endswith("</w>")]] = True
@@ -44,13 +48,16 @@ class _Words(dict):
         joined = []
         for at in range(0, len(texts), 256):
             if len(self) > REMEMBERED_WORDS:
+                self.earlier = dict(self)
                 self.clear()
             words = [text.split() for text in texts[at:at + 256]]
             found = [list(map(self.get, w)) for w in words]
             gaps = [[k for k, ids in enumerate(f) if ids is None] if None in f else [] for f in found]
             new = {w[k] for w, gap in zip(words, gaps) for k in gap}
-            if new:
-                self._learn(new)
+            again = new & self.earlier.keys()
+            self.update((w, self.earlier[w]) for w in again)
+            if len(new) > len(again):
+                self._learn(new - again)
             for w, f, gap in zip(words, found, gaps):
                 for k in gap:
                     f[k] = self[w[k]]
