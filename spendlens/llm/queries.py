@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import run_dir
+from .fillmiddle import fill_in_middle, restore
 from .folds import fold
 from .linededup import remove_repeated_lines
 from .mixing import mix_sources
 from .packing import pack_documents
 from .quality import score_quality
+from .records import read_records, write_records
 from .repeats import remove_repeats
 from .similarity import compare_with_next
 from .simhash import near_duplicates
@@ -20,6 +22,10 @@ from .toxicity import score_toxicity
 from .words import word_count
 
 
+# Closes each document in record files.
+RECORD_END = 2
+
+
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
@@ -84,3 +90,18 @@ def repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every document, with a table of counts that starts empty."""
     return count_tokens(_read(spark, folder, "documents"), run_dir(spark, "token-counts"))
+
+
+def middles_rearranged(spark: SparkSession, folder: str) -> DataFrame:
+    """Form, cuts and digest of every document rearranged for filling in the middle, and of what is restored from it."""
+    rows = restore(fill_in_middle(_read(spark, folder, "documents")))
+    return rows.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                       F.sha2("output", 256).alias("output_sha256"), F.sha2("text", 256).alias("restored_sha256"))
+
+
+def token_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Place, number and checksum of every document's token ids, as read back from the record files written for them."""
+    records = run_dir(spark, "token-records")
+    write_records(_read(spark, folder, "documents"), records, RECORD_END)
+    return read_records(spark, records).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))

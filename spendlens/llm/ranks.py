@@ -34,3 +34,20 @@ def rank_within(rows: DataFrame, group: Column, key: Column, stratum: Column | N
     same = [F.col(c).eqNullSafe(F.col(f"{c}_")) for c in cell]
     return ranked.join(starts, same[0] & same[1] & same[2]).select(
         "row", "group", (F.col("start") + F.col("place") - 1).alias("rank"))
+
+
+def number_in_order(rows: DataFrame, key: str, folder: str) -> DataFrame:
+    """``rows`` with the ``rank`` of each by the distinct values of ``key``, from 0.
+
+    Rows are cut into ranges, which are kept in ``folder`` so that their bounds
+    stay the same; only the ranges' sizes are added up in one place.
+    """
+    spark = rows.sparkSession
+    rows.repartitionByRange(key).withColumn("part", F.spark_partition_id()).write.parquet(folder)
+    kept = spark.read.parquet(folder)
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (kept.groupBy("part").count()
+              .select("part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("start")))
+    place = F.row_number().over(Window.partitionBy("part").orderBy(key)) - 1
+    return kept.withColumn("place", place).join(starts, "part").withColumn(
+        "rank", F.col("start") + F.col("place")).drop("part", "place", "start")
