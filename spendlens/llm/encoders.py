@@ -120,3 +120,13 @@ def encoder(path: str) -> Callable[[list[bytes]], list[bytes]]:
     bare.pre_tokenizer = pre_tokenizers.Sequence(
         [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
     return _Words(model, bare).ids
+
+
+def vocabulary_size(path: str) -> int:
+    """The number of ids a tokenizer file knows, special ones included."""
+    path = tokenizer_path(path)
+    if path.endswith(".model"):
+        import sentencepiece
+        return sentencepiece.SentencePieceProcessor(model_file=path).get_piece_size()
+    from tokenizers import Tokenizer
+    return max(Tokenizer.from_file(path).get_vocab().values()) + 1

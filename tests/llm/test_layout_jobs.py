@@ -150,19 +150,20 @@ def checksum(data):
 def test_checksums_of_many_records():
     pick = np.random.default_rng(1)
     bounds = np.cumsum([0, 1, 2, 63, 64, 65, 1000, 8, 5000])
-    words = pick.integers(0, 1 << 32, bounds[-1], dtype=np.uint64).astype("<u4")
-    assert masked_crc32c(words, bounds).tolist() == [
-        checksum(words[a:b].tobytes()) for a, b in zip(bounds, bounds[1:])]
+    units = pick.integers(0, 1 << 16, bounds[-1]).astype("<u2")
+    assert masked_crc32c(units, bounds).tolist() == [
+        checksum(units[a:b].tobytes()) for a, b in zip(bounds, bounds[1:])]
 
 
-def test_records_come_back_in_any_order(spark, docs, none):
+@pytest.mark.parametrize("wide", [False, True])
+def test_records_come_back_in_any_order(spark, docs, none, wide):
     rows, table = docs
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    folder = run_dir(spark, "records-test")
-    write_records(table, folder, 2)
+    folder, end = run_dir(spark, "records-test"), 70_000 if wide else 2
+    write_records(table, folder, end)
     at, want = 0, {}
     for row in sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0)):
-        ids = np.asarray(library.encode(row[1] or "", add_special_tokens=False).ids + [2], "<u4")
+        ids = np.asarray(library.encode(row[1] or "", add_special_tokens=False).ids + [end], "<u4")
         want[row[0]] = (at, ids.tobytes())
         at += len(ids)
     assert {r.doc_id: (r.start, bytes(r.ids)) for r in read_records(spark, folder).collect()} == want
