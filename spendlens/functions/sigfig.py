@@ -5,103 +5,84 @@ away from zero: 0.125 becomes "0.13" but 0.145 (stored as 0.14499...) becomes
 "0.14".  Plain notation is used for rounded magnitudes from 1e-6 up to below
 100, exponent form ("1.2e-7", "1.5e+2") outside that range; zero is "0.0".
 
-A rounding decision compares ``a * 10^k`` with a tie ``n + 0.5``.  The
-floating-point product is inexact, so the comparison uses an error-free
-product: ``a`` and 10^k, an exact double for ``k <= 22``, are each split into
-two 26-bit halves (Dekker), so all partial products are exact and so is the
-sign of the difference.  For values of
+The digits follow from ``a * 10^k``.  That product is inexact, so where it
+comes near a tie ``n + 0.5`` an error-free one decides: ``a`` and 10^k, an exact
+double for ``k <= 22``, are each split into two 26-bit halves (Dekker), so all
+partial products are exact and so is the sign of the difference.  For values of
 10 and more the tie ``(n + 0.5) * 10^j`` is itself an exact double and is
 compared directly.  Magnitudes below 1e-21 fall back to the rounded product.
-Everything is a native Column expression, staged through intermediate
-columns so each expression stays small enough for code generation.
+An exponent that is one off next to a power of ten gives the same text, as 100
+is carried and 10 is no tie.
+
+The values of a row are an array, which passes through a few small steps:
+nothing is repeated per value, neither rows nor expressions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-
-_SPLITTER = "134217729.0D"  # 2^27 + 1, splits a double into two 26-bit halves
-
-
-def _halves(value: float) -> tuple[float, float]:
-    high = 134217729.0 * value - (134217729.0 * value - value)
-    return high, value - high
-
-
-# The two halves of 10^0 to 10^22, the powers of ten that are exact doubles.
-_HIGH, _LOW = ("array(" + ", ".join(f"{half!r}D" for half in halves) + ")"
-               for halves in zip(*(_halves(10.0 ** k) for k in range(23))))
-
-
-def _cmp(a: str, ah: str, al: str, e: str, t: str) -> str:
-    """SQL for the sign of ``a / 10^(e-1) - t`` (``t`` a small half-integer)."""
-    m = f"power(10.0D, 1 - {e})"
-    mh, ml = f"coalesce(get({_HIGH}, 1 - {e}), {m})", f"coalesce(get({_LOW}, 1 - {e}), 0.0D)"
-    small = f"(({a} * {m} - {t}) + (({ah} * {mh} - {a} * {m}) + {ah} * {ml} + {al} * {mh} + {al} * {ml}))"
-    large = f"({a} - {t} * power(10.0D, {e} - 1))"
-    return f"(CASE WHEN {e} <= 1 THEN {small} ELSE {large} END)"
-
-
-def _format(x: str, n: str, e: str) -> str:
-    """SQL rendering ``x`` from its digits ``n`` (10..99) and exponent ``e``."""
-    d1, d2 = f"CAST(div({n}, 10) AS STRING)", f"CAST({n} % 10 AS STRING)"
-    body = (f"CASE WHEN {e} < -6 OR {e} >= 2 "
-            f"THEN concat({d1}, '.', {d2}, 'e', CASE WHEN {e} < 0 THEN '-' ELSE '+' END, CAST(abs({e}) AS STRING)) "
-            f"WHEN {e} = 1 THEN CAST({n} AS STRING) "
-            f"WHEN {e} = 0 THEN concat({d1}, '.', {d2}) "
-            f"ELSE concat('0.', repeat('0', -{e} - 1), CAST({n} AS STRING)) END")
-    return (f"CASE WHEN {x} IS NULL THEN CAST(NULL AS STRING) WHEN {x} = 0 THEN '0.0' "
-            f"WHEN {x} < 0 THEN concat('-', {body}) ELSE {body} END")
-
-
-def with_two_significant_text(df: DataFrame, cols, suffix: str = "") -> DataFrame:
-    """Add, for each column ``c`` of ``cols``, the text ``c + suffix``.
-
-    With an empty suffix the column is replaced.
-    """
-    cols = list(cols)
-    keep = df.columns
-    t = {c: f"__sig_{i}" for i, c in enumerate(cols)}
-
-    def q(name: str) -> str:
-        return f"`{name}`"
-
-    # Stage 1: magnitude, its high half and the estimated exponent.
-    stage = []
-    for c in cols:
-        a = f"abs({q(c)})"
-        stage += [f"{a} AS {t[c]}_a",
-                  f"({_SPLITTER} * {a}) - (({_SPLITTER} * {a}) - {a}) AS {t[c]}_ah",
-                  f"CAST(floor(log10({a})) AS INT) AS {t[c]}_e0"]
-    out = df.selectExpr("*", *stage)
-    out = out.selectExpr("*", *[f"{t[c]}_a - {t[c]}_ah AS {t[c]}_al" for c in cols])
-
-    # Stage 2: exact exponent, so that a / 10^(e-1) lies in [10, 100).
-    def exponent(c):
-        a, ah, al, e0 = (f"{t[c]}_{p}" for p in ("a", "ah", "al", "e0"))
-        return (f"CASE WHEN {_cmp(a, ah, al, e0, '10.0D')} < 0 THEN {e0} - 1 "
-                f"WHEN {_cmp(a, ah, al, e0, '100.0D')} >= 0 THEN {e0} + 1 ELSE {e0} END AS {t[c]}_e")
-    out = out.selectExpr("*", *[exponent(c) for c in cols])
-
-    # Stage 3: digits from the rounded product, then settle ties exactly.
-    def approx(c):
-        a, e = f"{t[c]}_a", f"{t[c]}_e"
-        return (f"CAST(floor(CASE WHEN {e} <= 1 THEN {a} * power(10.0D, 1 - {e}) "
-                f"ELSE {a} / power(10.0D, {e} - 1) END + 0.5D) AS INT) AS {t[c]}_n0")
-    out = out.selectExpr("*", *[approx(c) for c in cols])
-
-    def settled(c):
-        a, ah, al, e, n0 = (f"{t[c]}_{p}" for p in ("a", "ah", "al", "e", "n0"))
-        lo, hi = f"(CAST({n0} AS DOUBLE) - 0.5D)", f"(CAST({n0} AS DOUBLE) + 0.5D)"
-        return (f"CASE WHEN {_cmp(a, ah, al, e, lo)} < 0 THEN {n0} - 1 "
-                f"WHEN {_cmp(a, ah, al, e, hi)} >= 0 THEN {n0} + 1 ELSE {n0} END AS {t[c]}_n")
-    out = out.selectExpr("*", *[settled(c) for c in cols])
-
-    # Stage 4: carry 100 into the next power of ten, then render.
-    out = out.selectExpr("*", *[e for c in cols for e in (
-        f"CASE WHEN {t[c]}_n >= 100 THEN 10 ELSE {t[c]}_n END AS {t[c]}_nn",
-        f"CASE WHEN {t[c]}_n >= 100 THEN {t[c]}_e + 1 ELSE {t[c]}_e END AS {t[c]}_ee")])
-    rendered = {c + suffix: f"{_format(q(c), t[c] + '_nn', t[c] + '_ee')}" for c in cols}
-    final = [f"{rendered.pop(c)} AS {q(c)}" if c in rendered else q(c) for c in keep]
-    final += [f"{expr} AS {q(name)}" for name, expr in rendered.items()]
-    return out.selectExpr(*final)
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_SPLITTER = 134217729.0  # 2^27 + 1, splits a double into two 26-bit halves
+
+
+def _high(value):
+    return _SPLITTER * value - (_SPLITTER * value - value)
+
+
+# 10^0 to 10^22, the powers of ten that are exact doubles, and their two halves.
+_POWERS = [10.0 ** k for k in range(23)]
+_HIGH = [_high(p) for p in _POWERS]
+_LOW = [p - h for p, h in zip(_POWERS, _HIGH)]
+
+
+# A scaled value this far from a tie is rounded rightly without a closer look.
+_NEAR = 1e-9
+
+
+def _not_below(a: Column, k: Column, tie: Column) -> Column:
+    """Whether ``a * 10^k`` is at least ``tie``, a small half-integer."""
+    power = F.pow(F.lit(10.0), k)
+    p_high, p_low = (F.get(F.lit(halves), k) for halves in (_HIGH, _LOW))
+    p_high, p_low = F.coalesce(p_high, power), F.coalesce(p_low, F.lit(0.0))
+    high, low, product = _high(a), a - _high(a), a * power
+    error = (high * p_high - product) + high * p_low + low * p_high + low * p_low
+    return F.when(k >= 0, (product - tie) + error >= 0).otherwise(a >= tie * F.pow(F.lit(10.0), -k))
+
+
+def _measured(x: Column) -> Column:
+    """The value with its exponent."""
+    return F.struct(x.alias("x"), F.floor(F.log10(F.abs(x))).cast("int").alias("e"))
+
+
+def _scaled(v: Column) -> Column:
+    """The magnitude moved to between 10 and 100."""
+    k, a = 1 - v["e"], F.abs(v["x"])
+    scaled = F.when(k >= 0, a * F.pow(F.lit(10.0), k)).otherwise(a / F.pow(F.lit(10.0), -k))
+    return F.struct(v["x"].alias("x"), v["e"].alias("e"), scaled.alias("scaled"))
+
+
+def _rounded(v: Column) -> Column:
+    """The two digits, or 100."""
+    whole = F.floor(v["scaled"])
+    tie = whole + F.lit(0.5)
+    up = F.when(F.abs(v["scaled"] - tie) > _NEAR, v["scaled"] > tie).otherwise(
+        _not_below(F.abs(v["x"]), 1 - v["e"], tie))
+    return F.struct(v["x"].alias("x"), v["e"].alias("e"), (whole + up.cast("int")).cast("string").alias("n"))
+
+
+def _text(v: Column) -> Column:
+    n = v["n"]
+    e = F.when(F.length(n) == 3, v["e"] + 1).otherwise(v["e"])
+    two, pointed = F.substring(n, 1, 2), F.concat(F.substring(n, 1, 1), F.lit("."), F.substring(n, 2, 1))
+    body = (F.when((e <= -1) & (e >= -6), F.concat(F.lit("0."), F.repeat(F.lit("0"), -e - 1), two))
+            .when(e == 0, pointed).when(e == 1, two)
+            .otherwise(F.concat(pointed, F.when(e < 0, "e-").otherwise("e+"), F.abs(e).cast("string"))))
+    return F.when(v["x"] == 0, "0.0").when(v["x"] < 0, F.concat(F.lit("-"), body)).otherwise(body)
+
+
+def two_significant_texts(values: Column) -> Column:
+    """The texts of an array of doubles; a null value stays null."""
+    for step in (_measured, _scaled, _rounded, _text):
+        values = F.transform(values, step)
+    return values

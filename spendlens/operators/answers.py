@@ -53,4 +53,4 @@ def types_from_answers(answers: DataFrame, people: DataFrame) -> DataFrame:
         for q in QUESTIONS:
             by_choice = F.array(*[F.lit(float(lls.get(f"{q}={c}", 0.0))) for c in CHOICES])
             scores[label] = scores[label] + F.coalesce(F.get(by_choice, F.col(q)), F.lit(0.0))
-    return users.select("uno", "declared", bayes.best_label(scores)[0].alias("predicted"))
+    return users.select("uno", "declared", bayes.best_label(scores)["label"].alias("predicted"))

@@ -153,20 +153,22 @@ def model_terms(model: DataFrame, features) -> dict[str, tuple[float, dict[str,
     return {r["label"]: (r["prior"], dict(map(tuple, r["lls"]))) for r in rows}
 
 
-def best_label(scores: dict[str, Column]) -> tuple[Column, Column]:
-    """``(label, score)``: the best label by rounded score, then name.
+def best_label(scores: dict[str, Column]) -> Column:
+    """A struct with the ``label`` and ``score`` of the best label by rounded score, then name.
 
     An undefined score, as from the logarithm of a negative number, never wins.
+    Each score is computed once; scores may be large expressions, and a plan
+    that repeats them outgrows what the JVM compiles.
     """
-    best = F.array_min(F.array(*[
-        F.when(score.isNotNull() & ~F.isnan(score),
-               F.struct((-F.round(score, SCORE_DIGITS)).alias("key"), F.lit(label).alias("label"), score.alias("score")))
-        for label, score in sorted(scores.items())]))
-    return best["label"], best["score"]
+    labels = sorted(scores)
+    return F.array_min(F.transform(
+        F.array(*[scores[label] for label in labels]),
+        lambda score, k: F.when(score.isNotNull() & ~F.isnan(score), F.struct(
+            (-F.round(score, SCORE_DIGITS)).alias("key"), F.get(F.lit(labels), k).alias("label"), score.alias("score")))))
 
 
-def predict_columns(terms, feature: dict[str, Column]) -> tuple[Column, Column]:
-    """``(label, score)`` columns of :func:`best_label`.
+def predict_columns(terms, feature: dict[str, Column]) -> Column:
+    """The struct of :func:`best_label`.
 
     ``feature`` maps a category to its value column; vocabulary features
     without a column have value 0 and add nothing.
@@ -184,6 +186,6 @@ def predict_columns(terms, feature: dict[str, Column]) -> tuple[Column, Column]:
 def predict_wide(df: DataFrame, model: DataFrame, cols=CATEGORIES, keep: list[str] | None = None) -> DataFrame:
     """Add ``pay_mbti`` and ``score`` to rows holding one value column per category."""
     terms = model_terms(model, cols)
-    label, score = predict_columns(terms, {c: F.col(c) for c in cols})
     keep = keep if keep is not None else df.columns
-    return df.select(*keep, label.alias("pay_mbti"), score.alias("score"))
+    best = df.select(*keep, predict_columns(terms, {c: F.col(c) for c in cols}).alias("__best"))
+    return best.select(*keep, F.col("__best.label").alias("pay_mbti"), F.col("__best.score").alias("score"))

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from spendlens.functions.sigfig import with_two_significant_text
+from spendlens.functions.sigfig import two_significant_texts
 from spendlens.operators import bayes, collab, evaluation, payments, places, products, profiles
 
 
@@ -43,8 +43,7 @@ def _exact_two_significant(x: float) -> str:
 
 def _render(spark, values):
     df = spark.createDataFrame([(float(v),) for v in values], "x double")
-    return [r["t"] for r in with_two_significant_text(df, ["x"], "_t")
-            .select(F.col("x_t").alias("t")).collect()]
+    return [r["t"] for r in df.select(two_significant_texts(F.array("x"))[0].alias("t")).collect()]
 
 
 def test_two_significant_digits_examples(spark):

@@ -84,12 +84,17 @@ def test_plans_use_no_python_or_product_joins(spark, small):
 
 
 def test_filters_and_columns_reach_the_scan(spark, small):
-    plan = queries.late_payment_audit(spark, small)._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters: [IsNotNull(paid_at)]" in plan
+    filters = re.search(r"PushedFilters: \[([^\]]*)\]", _plan(queries.late_payment_audit(spark, small)))
+    assert "IsNotNull(paid_at)" in filters[1]
     shares_plan = _plan(queries.payments_without_profile(spark, small))
     assert "ReadSchema: struct<pay_id:bigint,uno:bigint,paid_at:timestamp>" in shares_plan
 
 
+def test_rounding_keeps_each_user_in_one_row(spark, small):
+    plan = queries.classify_spenders(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" not in plan and plan.count("Aggregate [uno") == 1
+
+
 def test_place_weights_need_no_user_shuffle(spark, small):
     people = read_table(spark, small, "person_info")
     mbti = spark.createDataFrame([("ENFJ", "INTP", 4.0)], "s_mbti string, o_mbti string, rate double")
