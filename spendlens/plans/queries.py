@@ -20,6 +20,7 @@ from ..operators import ratings
 from ..session import materialize, run_dir
 from ..sources.tables import read_table
 from ..streaming import jobs as streams
+from ..streaming import profiles as profile_streams
 from . import affinities as aff
 from . import documents
 from .pipelines import payments_to_place_scores as score_places_from_payments
@@ -392,4 +393,9 @@ def nb_update_stream(spark, base):
 
 
 def profile_upsert_stream(spark, base):
-    return streams.profile_upsert_stream(spark, base, run_dir(spark, "profile-upsert-stream"))
+    return profile_streams.profile_upsert_stream(spark, base, run_dir(spark, "profile-upsert-stream"))
+
+
+def live_profile_table(spark, base):
+    """Runs a stream, like the queries above."""
+    return profile_streams.live_profile_table(spark, base, run_dir(spark, "live-profiles"))

@@ -119,24 +119,21 @@ def mark_complete(spark: SparkSession, path: str) -> None:
     fs.create(hpath, True).close()
 
 
-def latest_complete_version(spark: SparkSession, folder: str, prefix: str = "v=") -> str | None:
-    """Path of the newest ``<prefix><n>`` sub-folder holding a ``_COMPLETE`` marker."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(folder)
+def list_folders(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """Names of the sub-folders that start with ``prefix``; none where ``folder`` doesn't exist."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return None
-    best = None
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if not name.startswith(prefix):
-            continue
-        marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_COMPLETE")
-        if fs.exists(marker):
-            n = int(name[len(prefix):])
-            if best is None or n > best[0]:
-                best = (n, status.getPath().toString())
-    return best[1] if best else None
+    names = [status.getPath().getName() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    return [name for name in names if name.startswith(prefix)]
+
+
+def latest_complete_version(spark: SparkSession, folder: str, prefix: str = "v=", below: int | None = None) -> str | None:
+    """Path of the newest ``<prefix><n>`` sub-folder holding a ``_COMPLETE`` marker, with ``n < below`` if given."""
+    numbers = [int(name[len(prefix):]) for name in list_folders(spark, folder, prefix)]
+    for n in sorted(numbers, reverse=True):
+        if (below is None or n < below) and complete(spark, f"{folder}/{prefix}{n}"):
+            return f"{folder}/{prefix}{n}"
+    return None
 
 
 def run_to_end(query) -> None:

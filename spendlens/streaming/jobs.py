@@ -17,9 +17,9 @@ from pyspark.sql.types import (DateType, DoubleType, LongType, StringType, Struc
 
 from ..functions.categories import CATEGORIES
 from ..functions.numbers import hours_between, utc_date
-from ..operators import bayes, profiles, ratings
+from ..operators import bayes, ratings
 from ..operators.payments import shares_from_sums
-from ..sources.schemas import PAY_HISTORY, PERSON_INFO, SPEND_SHARES
+from ..sources.schemas import PAY_HISTORY, SPEND_SHARES
 from ..sources.tables import read_table, stream_table
 from . import changelog
 
@@ -237,37 +237,3 @@ def nb_update_stream(spark: SparkSession, base: str, work: str,
     changelog.run_to_end(_start(src, "examples", work, handle, "append", available_now))
     model = current_nb_model(spark, work)
     return model if model is not None else bayes.fit(seed)
-
-
-# --- profile upserts --------------------------------------------------------
-
-def profile_upsert_stream(spark: SparkSession, base: str, work: str,
-                          available_now: bool = True, compact_every: int = 10) -> DataFrame:
-    """Apply profile submissions continuously; returns the merged profiles.
-
-    Each micro-batch quarantines rejected submissions with the failing field
-    and appends every changed user's latest accepted submission to the change
-    table.  The profile table is the stored profiles merged with, per user,
-    the latest submission by ``(submitted_at, update_id)`` across batches.
-    """
-    people = read_table(spark, base, "person_info")
-    src = stream_table(spark, base, "profile_updates")
-    subs, quarantine = f"{work}/profile_changes", f"{work}/profile_quarantine"
-
-    accepted_schema = StructType([StructField("update_id", LongType()), StructField("uno", LongType()),
-                                  StructField("submitted_at", src.schema["submitted_at"].dataType)] +
-                                 [StructField(n, PERSON_INFO[n].dataType) for n in
-                                  ("is_lessor", "u_mbti", "favor_place_category", "favor_subway",
-                                   "favor_price_low", "favor_price_high", "favor_price_method",
-                                   "job_category")])
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        accepted, rejected = profiles.validate_submissions(batch)
-        changelog.write_batch(rejected, quarantine, batch_id)
-        changelog.write_batch(profiles.latest_submissions(accepted), subs, batch_id)
-        if changelog.due(batch_id, compact_every):
-            changelog.compact(spark, subs, accepted_schema, ["uno"], ["submitted_at", "update_id"])
-
-    changelog.run_to_end(_start(src, "profiles", work, handle, "append", available_now))
-    changes = changelog.read_current(spark, subs, accepted_schema, ["uno"], ["submitted_at", "update_id"])
-    return profiles.apply_submissions(people, changes)

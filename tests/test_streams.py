@@ -1,16 +1,21 @@
 """Streams over ordered part files must end equal to the batch queries,
 also when stopped and restarted midway."""
 
+import datetime
 import math
 import os
 import shutil
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.types import StructField, StructType
 
 from oracle_compare import rows_of
+from spendlens.operators import classify
 from spendlens.plans import queries
+from spendlens.sources.schemas import PAY_HISTORY, PROFILE_UPDATES
 from spendlens.streaming import jobs
+from spendlens.streaming import profiles as profile_streams
 
 PARTS = 4
 
@@ -77,12 +82,56 @@ def test_nb_update_stream(spark, src, tmp_path):
     assert rows_of(got.collect()) == rows_of(queries.nb_update_batch(spark, dest).collect())
 
 
-def test_profile_upsert_stream(spark, src, tmp_path):
-    dest, got = _stream_twice(spark, src, tmp_path, "profile_updates", jobs.profile_upsert_stream,
-                              copies=("person_info",))
+@pytest.mark.parametrize("bucket_keys", [40, 1_000_000])
+def test_profile_upsert_stream(spark, src, tmp_path, bucket_keys):
+    def run(s, d, w):
+        return profile_streams.profile_upsert_stream(s, d, w, bucket_keys=bucket_keys)
+    dest, got = _stream_twice(spark, src, tmp_path, "profile_updates", run, copies=("person_info", "pay_history"))
     assert rows_of(got.collect()) == rows_of(queries.profile_upsert(spark, dest).collect())
 
 
+@pytest.mark.parametrize("forms_first", [False, True])
+def test_live_profile_table(spark, src, tmp_path, forms_first):
+    """However forms and payments interleave, the table ends like the batch jobs and can be read before."""
+    dest, work = str(tmp_path / "tables"), str(tmp_path / "work")
+    os.makedirs(dest)
+    for name in ("person_info", "pay_prototypes"):
+        _copy(src, dest, name)
+    _write_parts(src, dest, "profile_updates", 0, PARTS if forms_first else 1)
+    _write_parts(src, dest, "pay_history", 0, 1 if forms_first else PARTS - 1)
+    profile_streams.live_profile_table(spark, dest, work)
+    earlier = profile_streams.current_profiles(spark, work)
+    before = earlier.count()
+    _write_parts(src, dest, "profile_updates", 1, PARTS)
+    _write_parts(src, dest, "pay_history", 1, PARTS)
+    got = profile_streams.live_profile_table(spark, dest, work)
+    assert earlier.count() == before  # what a reader opened stays whole
+
+    people = queries.profile_upsert(spark, dest)
+    want = classify.classify_spenders(people, queries.spend_profiles(spark, dest), queries.fit_spend_classifier(spark, dest))
+    assert got.columns == want.columns and rows_of(got.collect()) == rows_of(want.collect())
+
+
+def test_a_repeated_profile_batch_changes_nothing(spark, tmp_path):
+    """A batch that fails between its two tables is repeated from the version before it."""
+    work = str(tmp_path)
+    users, seen = profile_streams.profile_tables(spark, work)
+    users.publish(spark.createDataFrame([], profile_streams.USERS), [], -1)
+    form = {"update_id": 1, "uno": 5, "submitted_at": datetime.datetime(2026, 5, 1), "u_mbti": "ENFP"}
+    row = lambda **values: {**dict.fromkeys(PAY_HISTORY.names), **values}
+    events = StructType([StructField("form", PROFILE_UPDATES), StructField("payment", PAY_HISTORY)])
+    batch = spark.createDataFrame(
+        [({**dict.fromkeys(PROFILE_UPDATES.names, ""), **form}, None), (None, row(pay_id=1, uno=5, food=30)),
+         (None, row(pay_id=1, uno=5, food=30)), (None, row(pay_id=2, uno=6, food=1))], events)
+    handle = profile_streams.profile_handler(spark, work, None)
+    handle(batch, 0)
+    os.remove(f"{work}/seen_payments/versions/v=0/_COMPLETE")
+    handle(batch, 0)
+    handle(batch.where("form is null"), 1)
+    assert {r.uno: (r.food, r.has_profile) for r in users.read().collect()} == {5: (30, True), 6: (1, False)}
+    assert sorted(r.pay_id for r in seen.read().collect()) == [1, 2]
+
+
 def test_cf_stream_with_compaction(spark, src, tmp_path):
     def run(s, d, w):
         return jobs.cf_update_stream(s, d, w, compact_every=1)
@@ -118,7 +167,6 @@ def test_table_sources_resolve_views(spark, data_root):
 @pytest.mark.parametrize("job,table,copies,batch_query", [
     ("spend_profiles_stream", "pay_history", (), "spend_profiles"),
     ("nb_update_stream", "pay_examples", ("pay_prototypes",), "nb_update_batch"),
-    ("profile_upsert_stream", "profile_updates", ("person_info",), "profile_upsert"),
 ])
 def test_streams_with_compaction(spark, data_root, tmp_path, job, table, copies, batch_query):
     src = os.path.join(data_root, "odd")
@@ -162,7 +210,7 @@ def test_stream_side_tables(spark, data_root, tmp_path):
     _, want = bayes.parse_examples(read_table(spark, dest, "pay_examples"))
     assert rows_of(got.collect()) == rows_of(want.select("example_id", "reason").collect())
 
-    jobs.profile_upsert_stream(spark, dest, str(tmp_path / "w4"))
+    profile_streams.profile_upsert_stream(spark, dest, str(tmp_path / "w4"))
     got = spark.read.parquet(str(tmp_path / "w4" / "profile_quarantine")).drop("batch_id")
     _, want = profiles.validate_submissions(read_table(spark, dest, "profile_updates"))
     assert rows_of(got.collect()) == rows_of(want.collect())
