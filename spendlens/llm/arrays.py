@@ -30,6 +30,16 @@ def column(data: np.ndarray, bounds: np.ndarray, kind: pa.DataType) -> pa.Array:
                                  [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)])
 
 
+def texts(batch: pa.RecordBatch) -> Iterator[bytes]:
+    """The texts of a batch as bytes, from its column ``text`` or that field of its struct ``row``.
+
+    They are made a few at a time, so that a batch is not held twice.
+    """
+    column = batch.column("text") if "text" in batch.schema.names else batch.column("row").field("text")
+    for at in range(0, len(column), 64):
+        yield from column.slice(at, 64).cast(pa.binary()).fill_null(b"").to_pylist()
+
+
 def groups(batches: Iterable[pa.RecordBatch], name: str) -> Iterator[pa.RecordBatch]:
     """The batches cut so that the column ``name`` holds about GROUP_BYTES in each."""
     for batch in batches:

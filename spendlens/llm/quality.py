@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from .words import utf8
+from . import arrays
 
 # Labelled documents that the weights are fitted on, taken by a hash of their id.
 LEARNING_ROWS = 20_000
@@ -61,18 +61,19 @@ def fit_preferences(features: np.ndarray, good: np.ndarray, seed: int = 5) -> np
 def _strengths(docs: DataFrame, weights: np.ndarray | None) -> DataFrame:
     """``doc_id``, ``good`` and the strength as ``found``, or the features where there are no weights yet.
 
-    Columns of ``docs`` after ``doc_id``, ``good`` and ``text`` go along.
+    A struct ``row`` with the text goes along, if it is there in place of ``text``.
     """
-    given = docs.select(F.col("doc_id").cast("long"), "good", utf8(F.col("text")).alias("text"), *docs.columns[3:])
+    given = docs.withColumn("doc_id", F.col("doc_id").cast("long"))
     kind = ArrayType(DoubleType()) if weights is None else DoubleType()
-    schema = StructType([*given.schema[:2], StructField("found", kind), *given.schema[3:]])
+    rest = [field for field in given.schema[2:] if field.name == "row"]
+    schema = StructType([*given.schema[:2], StructField("found", kind), *rest])
 
     def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [text_features(text) for text in batch.column(2).to_pylist()]
+            rows = map(text_features, arrays.texts(batch))
             found = pa.array([r.tolist() for r in rows], pa.list_(pa.float64())) if weights is None else pa.array(
                 [float(r @ weights) for r in rows], pa.float64())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], found, *batch.columns[3:]], names=schema.names)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], found, *batch.columns[2:2 + len(rest)]], names=schema.names)
 
     return given.mapInArrow(judge, schema)
 
@@ -122,7 +123,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, cut: float = 0.7,
         scale = spread / 4 or 1.0
         strengths.unpersist()
     score = 1 / (1 + F.exp(-((F.col("found") - middle) / scale + float(np.log(cut / (1 - cut))))))
-    row = [F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")] if whole else []
-    return _strengths(docs.select("doc_id", F.lit(None).cast("int").alias("good"), "text", *row), weights).select(
+    text = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row") if whole else F.col("text")
+    return _strengths(docs.select("doc_id", F.lit(None).cast("int").alias("good"), text), weights).select(
         "doc_id", score.alias("score"), (F.col("found") >= middle).cast("int").alias("predicted"),
         *["row"] * whole)

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from ..session import run_dir
+from . import arrays
 from .components import connected_components
 from .words import utf8
 
@@ -150,16 +152,18 @@ def one_of_each_group(docs: DataFrame, shingle: int = SHINGLE_WORDS, distance: i
     Rows without an id come last; among equal ids, the smallest in the other
     columns stays.  Groups are those of ``near_duplicates``.
     """
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
-                       utf8(F.col("text")).alias("text"))
+    spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "signed")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prints = [fingerprint(text, shingle) for text in batch.column(1).to_pylist()]
+            prints = [fingerprint(text, shingle) for text in arrays.texts(batch)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints, pa.int64())],
                                              names=["row", "fingerprint"])
 
-    signed = rows.mapInArrow(sign, StructType([rows.schema["row"], StructField("fingerprint", LongType())])).persist()
+    # Written rather than cached: whole texts would fill the executors' memory until the session ends.
+    rows.mapInArrow(sign, StructType([rows.schema["row"], StructField("fingerprint", LongType())])).write.parquet(folder)
+    signed = spark.read.parquet(folder)
     rooted = _rooted(signed.select("row.doc_id", "fingerprint"), distance).select("fingerprint", "root")
     first = F.min(F.struct(F.col("row.doc_id").isNull().alias("unnamed"), F.col("row.doc_id"), "row"))
     return signed.join(rooted, "fingerprint").groupBy("root").agg(first.alias("first")).select("first.row.*")
