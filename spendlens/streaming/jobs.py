@@ -19,9 +19,10 @@ from ..functions.categories import CATEGORIES
 from ..functions.numbers import hours_between, utc_date
 from ..operators import bayes, ratings
 from ..operators.payments import shares_from_sums
-from ..sources.schemas import PAY_HISTORY, SPEND_SHARES
+from ..sources.schemas import PAY_HISTORY, SPEND_SHARES, TYPE_RATINGS
 from ..sources.tables import read_table, stream_table
 from . import changelog
+from .keyed import BUCKET_KEYS, KeyedTable
 
 LATENESS_HOURS = 72
 
@@ -138,43 +139,64 @@ def late_records_stream(spark: SparkSession, base: str, work: str, available_now
 
 # --- pair ratings -----------------------------------------------------------
 
-def cf_update_stream(spark: SparkSession, base: str, work: str,
-                     available_now: bool = True, compact_every: int = 10) -> DataFrame:
-    """Upsert each rater's latest valid rating per pair as ratings arrive.
-
-    Per micro-batch: invalid ratings go to quarantine with a reason; each
-    rater's latest rating per pair in the batch is appended to the change
-    table; pair ratings and the popularity list are rebuilt from the
-    resolved change table and written as version ``v=<batch>``, marked
-    complete last.  The resolution keeps the latest ``(rated_at,
-    rating_id)``, so a rating arriving after a newer one never replaces it.
-    Every ``compact_every`` batches the change table is compacted, so each
-    batch reads one snapshot plus the batches after it.
+PAIR_KEYS = ["source", "target"]
+# A rater's latest rating of a pair, and what makes it the latest.
+RATER_SCHEMA = StructType([
+    StructField("rater_uno", LongType()), StructField("source", StringType()), StructField("target", StringType()),
+    StructField("rate", DoubleType()),
+    StructField("version", StructType([TYPE_RATINGS["rated_at"], TYPE_RATINGS["rating_id"]]))])
+# Sums are decimals, so that what a newer rating replaces is taken off exactly.
+PAIR_SUMS = "source string, target string, total decimal(38,12), n_raters bigint"
+
+
+def rating_steps(old: DataFrame, new: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Raters' latest ratings after a batch, and by how much it moves each pair's sum and number of raters."""
+    both = (old.select("rater_uno", *PAIR_KEYS, F.struct("rate", "version").alias("old"))
+            .join(new.select("rater_uno", *PAIR_KEYS, F.struct("rate", "version").alias("new")),
+                  ["rater_uno", *PAIR_KEYS], "full"))
+    newer = F.col("new").isNotNull() & (F.col("old").isNull() | (F.col("new.version") > F.col("old.version")))
+    latest = both.select("rater_uno", *PAIR_KEYS, F.when(newer, F.col("new")).otherwise(F.col("old")).alias("now"))
+    exact = [F.coalesce(F.col(f"{side}.rate").cast("decimal(28,12)"), F.lit(0)) for side in ("new", "old")]
+    moves = both.where(newer).groupBy(*PAIR_KEYS).agg(
+        F.sum(exact[0] - exact[1]).alias("total"), F.count_if(F.col("old").isNull()).alias("n_raters"))
+    return latest.select("rater_uno", *PAIR_KEYS, "now.rate", "now.version"), moves
+
+
+def cf_update_stream(spark: SparkSession, base: str, work: str, available_now: bool = True,
+                     bucket_keys: int = BUCKET_KEYS) -> DataFrame:
+    """Keep pair ratings current as ratings arrive; each rater's latest valid rating of a pair counts.
+
+    A batch looks up the earlier ratings of its own raters only, and moves the
+    pairs' sums by what its newer ratings add and replace.  Invalid ratings go
+    to quarantine with a reason.  Pair ratings and the popularity list are
+    written as version ``v=<batch>``, marked complete last.  A rating arriving
+    after a newer one, or again, changes nothing.
     """
-    src = stream_table(spark, base, "type_ratings")
-    latest_path, quarantine, pairs_dir, pop_dir = (f"{work}/rater_latest", f"{work}/rating_quarantine",
-                                                   f"{work}/pair_ratings", f"{work}/popularity")
-    schema = StructType([StructField("rater_uno", LongType()), StructField("source", StringType()),
-                         StructField("target", StringType()), StructField("rate", DoubleType()),
-                         StructField("version", StructType([StructField("rated_at", src.schema["rated_at"].dataType),
-                                                            StructField("rating_id", LongType())]))])
+    raters = KeyedTable(spark, f"{work}/rater_latest", RATER_SCHEMA, "rater_uno", bucket_keys)
+    sums_dir, pairs_dir, popularity_dir = (f"{work}/{name}" for name in ("pair_sums", "pair_ratings", "popularity"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         valid, bad = ratings.clean_ratings(batch)
-        changelog.write_batch(bad, quarantine, batch_id)
-        changelog.write_batch(ratings.latest_rater_ratings(valid), latest_path, batch_id)
-        if changelog.due(batch_id, compact_every):
-            changelog.compact(spark, latest_path, schema, ["rater_uno", "source", "target"], ["version"])
-        current = changelog.read_current(spark, latest_path, schema,
-                                         ["rater_uno", "source", "target"], ["version"])
-        pairs = ratings.pairs_from_latest(current)
-        pairs_v = f"{pairs_dir}/v={batch_id}"
+        changelog.write_batch(bad, f"{work}/rating_quarantine", batch_id)
+        new = ratings.latest_rater_ratings(valid).persist()
+        old, touched = raters.near(new, batch_id)
+        latest, moves = rating_steps(old, new)
+        before = changelog.latest_complete_version(spark, sums_dir, below=batch_id)
+        if before:
+            moves = moves.union(spark.read.schema(PAIR_SUMS).parquet(before))
+        sums_v, pairs_v = f"{sums_dir}/v={batch_id}", f"{pairs_dir}/v={batch_id}"
+        (moves.groupBy(*PAIR_KEYS).agg(F.sum("total").cast("decimal(38,12)").alias("total"), F.sum("n_raters").alias("n_raters"))
+         .write.mode("overwrite").parquet(sums_v))
+        rate = (F.col("total").cast("double") / F.col("n_raters")).alias("rate")
+        pairs = spark.read.schema(PAIR_SUMS).parquet(sums_v).select(*PAIR_KEYS, rate, "n_raters")
         pairs.write.mode("overwrite").parquet(pairs_v)
-        written = spark.read.parquet(pairs_v)
-        ratings.popularity(written).write.mode("overwrite").parquet(f"{pop_dir}/v={batch_id}")
-        changelog.mark_complete(spark, pairs_v)
+        ratings.popularity(pairs).write.mode("overwrite").parquet(f"{popularity_dir}/v={batch_id}")
+        raters.publish(latest, touched, batch_id)
+        for done in (sums_v, pairs_v):
+            changelog.mark_complete(spark, done)
+        new.unpersist()
 
-    changelog.run_to_end(_start(src, "ratings", work, handle, "append", available_now))
+    changelog.run_to_end(_start(stream_table(spark, base, "type_ratings"), "ratings", work, handle, "append", available_now))
     version = changelog.latest_complete_version(spark, pairs_dir)
     if version is None:
         return spark.createDataFrame([], "source string, target string, rate double, n_raters bigint")

@@ -71,11 +71,23 @@ def test_daily_category_spend_stream(spark, src, tmp_path):
     assert rows_of(got.collect()) == rows_of(want)
 
 
-def test_cf_update_stream(spark, src, tmp_path):
-    dest, got = _stream_twice(spark, src, tmp_path, "type_ratings", jobs.cf_update_stream)
+@pytest.mark.parametrize("bucket_keys", [40, 1_000_000])
+def test_cf_update_stream(spark, src, tmp_path, bucket_keys):
+    def run(s, d, w):
+        return jobs.cf_update_stream(s, d, w, bucket_keys=bucket_keys)
+    dest, got = _stream_twice(spark, src, tmp_path, "type_ratings", run)
     assert rows_of(got.collect()) == rows_of(queries.type_pair_ratings(spark, dest).collect())
 
 
+def test_newer_ratings_take_off_what_they_replace(spark):
+    def latest(*rows):
+        return spark.createDataFrame([(rater, "ENFP", "INTJ", rate, (datetime.datetime(2026, 1, day), day))
+                                      for rater, rate, day in rows], jobs.RATER_SCHEMA)
+    now, moves = jobs.rating_steps(latest((1, 4.1, 5), (2, 3.0, 5)), latest((1, 2.3, 6), (2, 5.0, 4), (3, 1.0, 1)))
+    assert {r.rater_uno: r.rate for r in now.collect()} == {1: 2.3, 2: 3.0, 3: 1.0}
+    assert [(float(r.total), r.n_raters) for r in moves.collect()] == [(-0.8, 1)]
+
+
 def test_nb_update_stream(spark, src, tmp_path):
     dest, got = _stream_twice(spark, src, tmp_path, "pay_examples", jobs.nb_update_stream,
                               copies=("pay_prototypes",))
@@ -132,14 +144,6 @@ def test_a_repeated_profile_batch_changes_nothing(spark, tmp_path):
     assert sorted(r.pay_id for r in seen.read().collect()) == [1, 2]
 
 
-def test_cf_stream_with_compaction(spark, src, tmp_path):
-    def run(s, d, w):
-        return jobs.cf_update_stream(s, d, w, compact_every=1)
-    dest, got = _stream_twice(spark, src, tmp_path, "type_ratings", run)
-    assert os.path.isdir(str(tmp_path / "work" / "rater_latest_compacted"))
-    assert rows_of(got.collect()) == rows_of(queries.type_pair_ratings(spark, dest).collect())
-
-
 def test_replayed_bayes_batch_counts_once(spark, data_root, tmp_path):
     from spendlens.operators import bayes
     from spendlens.sources.tables import read_table
