@@ -16,7 +16,7 @@ from ..functions.categories import CATEGORIES
 from ..functions.types import clean_code
 from ..operators import answers, bank, bayes, classify, collab, evaluation, overview, payments, places, products
 from ..operators import profiles as prof
-from ..operators import ratings
+from ..operators import accounts, deciding, history, ratings, shortlists
 from ..session import materialize, run_dir
 from ..sources.tables import read_table
 from ..streaming import jobs as streams
@@ -258,6 +258,10 @@ def spend_type_stability(spark, base):
     return classify.type_stability(monthly_spend_types(spark, base))
 
 
+def deciding_payments(spark, base):
+    return deciding.deciding_payments(_t(spark, base, "pay_history"), fit_spend_classifier(spark, base))
+
+
 def promote_spend_model(spark, base):
     return promote_spend_model_job(spark, _t(spark, base, "pay_prototypes"), _t(spark, base, "pay_examples"),
                                    run_dir(spark, "spend-model"), 0)
@@ -284,6 +288,15 @@ def profile_update_quarantine(spark, base):
     return rejected
 
 
+def profile_history(spark, base):
+    versions, _ = history.profile_history(_t(spark, base, "person_info"), _t(spark, base, "profile_updates"))
+    return versions
+
+
+def match_sign_ins(spark, base):
+    return accounts.match_sign_ins(_t(spark, base, "sign_ins"), _t(spark, base, "person"))
+
+
 def profile_issue_counts(spark, base):
     return prof.profile_issue_counts(_t(spark, base, "person_info"))
 
@@ -308,7 +321,7 @@ def recommend_places(spark, base):
 
 
 def recommend_places_top10(spark, base):
-    return places.top_places(recommend_places(spark, base), 10)
+    return shortlists.best_places(_t(spark, base, "person_info"), _affinities(spark, base), _t(spark, base, "place"))
 
 
 def refresh_place_scores(spark, base):

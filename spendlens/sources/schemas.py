@@ -65,7 +65,14 @@ MBTI_ML = _schema(("s_mbti", StringType()), ("o_mbti", StringType()), ("rate", D
 
 MBTI_ANSWERS = _schema(("uno", LongType()), *[(f"no_{i}", IntegerType()) for i in range(1, 16)])
 
+PERSON = _schema(("uno", LongType()), ("id", StringType()), ("password_digest", StringType()))
+
+SIGN_INS = _schema(("attempt_id", LongType()), ("id", StringType()), ("password_digest", StringType()),
+                   ("attempted_at", TimestampType()))
+
 TABLES = {
+    "person": PERSON,
+    "sign_ins": SIGN_INS,
     "mbti_answers": MBTI_ANSWERS,
     "pay_history": PAY_HISTORY,
     "person_info": PERSON_INFO,

@@ -10,7 +10,8 @@ import os
 import duckdb
 
 TABLES = ("pay_history", "person_info", "profile_updates", "place", "product", "mbti_desc",
-          "pay_prototypes", "pay_examples", "type_ratings", "bank_responses", "mbti_answers")
+          "pay_prototypes", "pay_examples", "type_ratings", "bank_responses", "mbti_answers",
+          "person", "sign_ins")
 
 
 def duck(base: str) -> duckdb.DuckDBPyConnection:
