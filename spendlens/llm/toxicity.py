@@ -5,7 +5,9 @@ expressions of six bytes.  Both fall back on the same distribution, which tells
 after how many different bytes an expression occurs in either class, so an
 expression too rare to judge speaks for neither.  A document is judged by the
 passage in which the toxic model's log-likelihood, divided by the passage's
-length, is furthest above the ordinary model's.
+length, is furthest above the ordinary model's.  A long text has more passages,
+so its best one is higher by chance; what ordinary texts of a length usually
+gain by that is taken off.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from .words import utf8
 
 EXPRESSION_BYTES = 6
@@ -141,7 +144,7 @@ def strongest_passage(evidence: np.ndarray) -> float:
 
 
 def _evidence(docs: DataFrame, ranges: list[Broadcast]) -> DataFrame:
-    """``doc_id``, ``label`` and the ``evidence`` of the strongest passage."""
+    """``doc_id``, ``label``, the ``evidence`` of the strongest passage and how many ``passages`` there are."""
 
     def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, labels, held, size = [], [], [], 0
@@ -151,8 +154,9 @@ def _evidence(docs: DataFrame, ranges: list[Broadcast]) -> DataFrame:
             passages = np.split(look_up(np.concatenate(held), ranges), ends[:-1])
             return pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()), pa.array(labels, pa.int32()),
-                 pa.array([strongest_passage(p) for p in passages], pa.float64())],
-                names=["doc_id", "label", "evidence"])
+                 pa.array([strongest_passage(p) for p in passages], pa.float64()),
+                 pa.array([max(len(p) - PASSAGE + 1, 1) for p in passages], pa.int64())],
+                names=["doc_id", "label", "evidence", "passages"])
 
         for batch in batches:
             for doc_id, label, text in zip(*(c.to_pylist() for c in batch.columns)):
@@ -167,7 +171,7 @@ def _evidence(docs: DataFrame, ranges: list[Broadcast]) -> DataFrame:
             yield settle()
 
     return docs.select(F.col("doc_id").cast("long"), "label", utf8(F.col("text")).alias("text")).mapInArrow(
-        judge, "doc_id bigint, label int, evidence double")
+        judge, "doc_id bigint, label int, evidence double, passages bigint")
 
 
 def _threshold(bins: list[tuple[int, int, int]]) -> float:
@@ -184,6 +188,12 @@ def _threshold(bins: list[tuple[int, int, int]]) -> float:
     return float(edges[best].mean() / BINS * WIDEST)
 
 
+def length_gain(judged: DataFrame) -> float:
+    """By how much the evidence of ordinary texts rises with the logarithm of their number of passages."""
+    slope = judged.where("label = 0").agg(F.regr_slope("evidence", F.log("passages"))).first()[0]
+    return max(slope or 0.0, 0.0)
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame, cut: float = 0.7) -> DataFrame:
     """``doc_id``, ``score`` (0 to 1) and ``predicted`` (1 from ``cut`` on) for each row of ``docs``.
 
@@ -198,12 +208,14 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, cut: float = 0.7) -> Data
     counted = F.pmod(F.xxhash64("doc_id"), F.lit(CALIBRATION)) > 0
     model = model_ranges(kneser_ney(count_expressions(
         learning.where(counted).select("text", F.col("label").alias("toxic")))))
-    binned = F.round(F.least("evidence", F.lit(WIDEST)) * (BINS / WIDEST)).cast("int")
-    bins = (_evidence(learning.where(~counted), model).groupBy(binned.alias("bin"))
+    judged = materialize(_evidence(learning.where(~counted), model))
+    excess = F.col("evidence") - length_gain(judged) * F.log("passages")
+    binned = F.round(F.least(excess, F.lit(WIDEST)) * (BINS / WIDEST)).cast("int")
+    bins = (judged.groupBy(binned.alias("bin"))
             .agg(F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") != 1).alias("ordinary"))
             .orderBy("bin").collect())
     middle = _threshold([tuple(b) for b in bins])
     logit = float(np.log(cut / (1 - cut)))
-    score = 1 / (1 + F.exp(-(2 * (F.col("evidence") - middle) + logit)))
+    score = 1 / (1 + F.exp(-(2 * (excess - middle) + logit)))
     return _evidence(docs.select("doc_id", "text", F.lit(None).cast("int").alias("label")), model).select(
         "doc_id", score.alias("score"), (score >= cut).cast("int").alias("predicted"))
