@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .schemas import TABLES
 
+BATCH_BYTES_SETTING = "spendlens.stream.maxBytes"
+STREAM_BATCH_BYTES = 256 << 20
+
 
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
@@ -38,15 +41,20 @@ def read_source(spark: SparkSession, source: str, name: str, options: dict[str,
     return read_table(spark, source, name)
 
 
-def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigger: int = 1):
+def stream_table(spark: SparkSession, base: str, name: str, max_bytes: int | None = None):
     """Read table ``name`` as a file stream, oldest file first.
 
+    A micro-batch takes as many waiting files as fit into ``max_bytes``, and at
+    least one.  Each batch costs the same few dozen tasks however little it
+    holds, so a backlog of small files is worked off together.  The default is
+    the session's ``spendlens.stream.maxBytes``, or else ``STREAM_BATCH_BYTES``.
+
     A single-file table is addressed through a one-file glob, since the file
     stream source expects a folder or a pattern.
     """
     path = table_path(base, name)
     pattern = path if os.path.isdir(path) else path[:-1] + "[" + path[-1] + "]"
     return (spark.readStream.schema(TABLES[name])
-            .option("maxFilesPerTrigger", max_files_per_trigger)
+            .option("maxBytesPerTrigger", max_bytes or spark.conf.get(BATCH_BYTES_SETTING, str(STREAM_BATCH_BYTES)))
             .option("latestFirst", "false")
             .parquet(pattern))

@@ -11,7 +11,9 @@ def _session():
     from spendlens.session import get_session
     return get_session("spendlens-tests", master="local[4]",
                        conf={"spark.sql.shuffle.partitions": "8",
-                             "spark.ui.showConsoleProgress": "false"})
+                             "spark.ui.showConsoleProgress": "false",
+                             # One file per micro-batch, so that small tables make several.
+                             "spendlens.stream.maxBytes": "1"})
 
 
 @pytest.fixture(scope="session")

@@ -241,3 +241,14 @@ def test_compaction_can_be_repeated_after_its_input_is_gone(spark, tmp_path):
             assert compact(path) == first and sorted(map(tuple, spark.read.parquet(first).collect())) == before
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_waiting_files_share_a_batch(spark, data_root, tmp_path):
+    dest, work = str(tmp_path / "tables"), str(tmp_path / "work")
+    _write_parts(os.path.join(data_root, "sf0.001"), dest, "pay_history", 0, PARTS)
+    spark.conf.set("spendlens.stream.maxBytes", str(1 << 30))
+    try:
+        jobs.late_records_stream(spark, dest, work)
+    finally:
+        spark.conf.set("spendlens.stream.maxBytes", "1")
+    assert os.listdir(f"{work}/too_late") == ["batch_id=0"]
