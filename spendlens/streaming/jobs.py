@@ -18,7 +18,7 @@ from pyspark.sql.types import (DateType, DoubleType, LongType, StringType, Struc
 from ..functions.categories import CATEGORIES
 from ..functions.numbers import hours_between, utc_date
 from ..operators import bayes, ratings
-from ..operators.payments import shares_from_sums
+from ..operators.payments import distinct_payments, shares_from_sums
 from ..sources.schemas import PAY_HISTORY, SPEND_SHARES, TYPE_RATINGS
 from ..sources.tables import read_table, stream_table
 from . import changelog
@@ -40,6 +40,22 @@ def _start(stream_df: DataFrame, name: str, work: str, handler=None, mode: str =
 
 # --- spend shares -----------------------------------------------------------
 
+SEEN = StructType([StructField("pay_id", LongType())])
+USER_SUMS = StructType([StructField("uno", LongType()), *[StructField(c, LongType()) for c in CATEGORIES]])
+
+
+def count_once(seen: KeyedTable, batch: DataFrame, batch_id: int, count) -> None:
+    """Hand ``count`` the payments that no earlier batch had, once each, then remember their ids.
+
+    Ids are looked up only in the stored ranges that the batch falls into.  They
+    are published last, so a batch that failed before is counted anew.
+    """
+    known, ranges = seen.near(batch, batch_id)
+    count(distinct_payments(batch).join(known, "pay_id", "left_anti"))
+    if ranges:
+        seen.publish(known.union(batch.select("pay_id")).distinct(), ranges, batch_id)
+
+
 def spend_profiles_stream(spark: SparkSession, base: str, work: str,
                           available_now: bool = True, compact_every: int = 10) -> DataFrame:
     """Maintain per-user spend shares as payment files arrive.
@@ -69,36 +85,28 @@ DAILY_SCHEMA = StructType([StructField("day", DateType()), StructField("category
 
 
 def daily_category_spend_stream(spark: SparkSession, base: str, work: str,
-                                available_now: bool = True,
-                                lateness_hours: int = LATENESS_HOURS) -> tuple[DataFrame, DataFrame]:
+                                available_now: bool = True, lateness_hours: int = LATENESS_HOURS,
+                                bucket_keys: int = BUCKET_KEYS) -> tuple[DataFrame, DataFrame]:
     """Daily spend per category, closing each day after the lateness allowance.
 
     A record counts when it arrived at most ``lateness_hours`` after it was
     made; later records go to a side table instead.  The rule is applied
     per record, from its own two timestamps, so the result does not depend
     on how records are spread over micro-batches: a day is final once the
-    arrival clock is ``lateness_hours`` past its end.  The aggregation state
-    holds one row per day and category, so it stays small without a
-    watermark; seen ``pay_id`` values are kept to count repeats once.
-    Returns ``(daily, too_late)``.
+    arrival clock is ``lateness_hours`` past its end.  Each batch writes what
+    it adds to its days; seen ``pay_id`` values lie in a keyed table on disk,
+    so that repeats count once.  Returns ``(daily, too_late)``.
     """
-    src = stream_table(spark, base, "pay_history")
     delay = hours_between(F.col("paid_at"), F.col("ingested_at"))
-    records = (src.where(F.col("paid_at").isNotNull())
-               .withColumn("too_late", F.coalesce(delay > lateness_hours, F.lit(False))))
-    on_time = records.where(~F.col("too_late")).dropDuplicates(["pay_id"])
-    long = on_time.select("pay_id", utc_date(F.col("paid_at")).alias("day"),
-                          F.inline(F.array(*[F.struct(F.lit(c).alias("category"), F.col(c).alias("amount"))
-                                             for c in CATEGORIES])))
-    daily = (long.groupBy("day", "category")
-             .agg(F.sum("amount").alias("amount"),
-                  F.count_if(F.col("amount") > 0).alias("n_payments")))
+    on_time = (stream_table(spark, base, "pay_history")
+               .where(F.col("paid_at").isNotNull() & ~F.coalesce(delay > lateness_hours, F.lit(False))))
     out = f"{work}/daily_spend"
+    seen = KeyedTable(spark, f"{work}/seen_payments", SEEN, "pay_id", bucket_keys)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        changelog.write_batch(batch, out, batch_id)
+        count_once(seen, batch, batch_id, lambda fresh: changelog.write_batch(daily_spend(fresh), out, batch_id))
 
-    running = [_start(daily, "daily_spend", work, handle, "update", available_now),
+    running = [_start(on_time, "daily_spend", work, handle, "append", available_now),
                _start_late(spark, base, work, available_now, lateness_hours)]
     try:
         for query in running:
@@ -106,8 +114,17 @@ def daily_category_spend_stream(spark: SparkSession, base: str, work: str,
     finally:
         for query in running:
             query.stop()  # nothing to do for one that has ended
-    current = changelog.read_current(spark, out, DAILY_SCHEMA, ["day", "category"])
-    return current, _late(spark, work)
+    added = changelog.read_batches(spark, out, DAILY_SCHEMA)
+    daily = added.groupBy("day", "category").agg(*[F.sum(c).alias(c) for c in ("amount", "n_payments")])
+    return daily, _late(spark, work)
+
+
+def daily_spend(payments: DataFrame) -> DataFrame:
+    """Amount and number of payments per UTC day and category; summed per day before the categories become rows."""
+    days = payments.groupBy(utc_date(F.col("paid_at")).alias("day")).agg(
+        *[F.struct(F.lit(c).alias("category"), F.sum(c).alias("amount"), F.count_if(F.col(c) > 0).alias("n_payments")).alias(c)
+          for c in CATEGORIES])
+    return days.select("day", F.inline(F.array(*CATEGORIES)))
 
 
 def _start_late(spark: SparkSession, base: str, work: str, available_now: bool, lateness_hours: int):
