@@ -56,25 +56,36 @@ def count_once(seen: KeyedTable, batch: DataFrame, batch_id: int, count) -> None
         seen.publish(known.union(batch.select("pay_id")).distinct(), ranges, batch_id)
 
 
-def spend_profiles_stream(spark: SparkSession, base: str, work: str,
-                          available_now: bool = True, compact_every: int = 10) -> DataFrame:
+def spend_profiles_stream(spark: SparkSession, base: str, work: str, available_now: bool = True,
+                          compact_every: int = 10, bucket_keys: int = BUCKET_KEYS) -> DataFrame:
     """Maintain per-user spend shares as payment files arrive.
 
-    Seen ``pay_id`` values and per-user category sums live in the streaming
-    state store; each micro-batch emits only the users whose sums changed and
-    appends their new shares to the change table.
+    Seen ``pay_id`` values and per-user category sums lie in keyed tables on
+    disk, so memory doesn't grow with them.  A micro-batch appends the new
+    shares of only those users whose sums changed to the change table.
     """
-    src = stream_table(spark, base, "pay_history")
-    sums = (src.dropDuplicates(["pay_id"]).where(F.col("uno").isNotNull())
-            .groupBy("uno").agg(*[F.sum(c).alias(c) for c in CATEGORIES]))
     out = f"{work}/spend_shares"
+    seen = KeyedTable(spark, f"{work}/seen_payments", SEEN, "pay_id", bucket_keys)
+    sums = KeyedTable(spark, f"{work}/user_sums", USER_SUMS, "uno", bucket_keys)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        changelog.write_batch(shares_from_sums(batch, ["uno"]), out, batch_id)
+        def count(fresh: DataFrame) -> None:
+            added = fresh.groupBy("uno").agg(*[F.sum(c).alias(c) for c in CATEGORIES]).persist()
+            old, touched = sums.near(added, batch_id)
+            now = (old.withColumn("changed", F.lit(False)).union(added.withColumn("changed", F.lit(True)))
+                   .groupBy("uno").agg(*[F.sum(c).alias(c) for c in CATEGORIES], F.max("changed").alias("changed"))).persist()
+            changelog.write_batch(shares_from_sums(now.where("changed"), ["uno"]), out, batch_id)
+            if touched:
+                sums.publish(now, touched, batch_id)
+            now.unpersist()
+            added.unpersist()
+
+        count_once(seen, batch, batch_id, count)
         if changelog.due(batch_id, compact_every):
             changelog.compact(spark, out, SPEND_SHARES, ["uno"])
 
-    changelog.run_to_end(_start(sums, "spend_shares", work, handle, "update", available_now))
+    paid = stream_table(spark, base, "pay_history").where(F.col("uno").isNotNull())
+    changelog.run_to_end(_start(paid, "spend_shares", work, handle, "append", available_now))
     return changelog.read_current(spark, out, SPEND_SHARES, ["uno"])
 
 

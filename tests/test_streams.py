@@ -257,5 +257,7 @@ def test_waiting_files_share_a_batch(spark, data_root, tmp_path):
 def test_payment_streams_keep_ids_out_of_the_state_store(spark, data_root, tmp_path):
     dest = str(tmp_path / "tables")
     _write_parts(os.path.join(data_root, "sf0.001"), dest, "pay_history", 0, 2)
+    jobs.spend_profiles_stream(spark, dest, str(tmp_path / "a"))
     jobs.daily_category_spend_stream(spark, dest, str(tmp_path / "b"))
+    assert not os.path.exists(tmp_path / "a" / "checkpoints" / "spend_shares" / "state")
     assert not os.path.exists(tmp_path / "b" / "checkpoints" / "daily_spend" / "state")
