@@ -19,8 +19,19 @@ from ..functions.numbers import hours_between, utc_date, utc_month
 from .reshape import to_long, top_k_per_group
 
 
-def distinct_payments(raw: DataFrame, key: str = "pay_id") -> DataFrame:
-    """One row per ``pay_id``; copies are identical, so any copy will do."""
+# Payments that one task compares at most, on average; what it holds in memory grows with them.
+TASK_PAYMENTS = 250_000
+
+
+def distinct_payments(raw: DataFrame, key: str = "pay_id", task_rows: int = TASK_PAYMENTS) -> DataFrame:
+    """One row per ``pay_id``; copies are identical, so any copy will do.
+
+    Where the session's shuffle partitions would get more than ``task_rows``
+    rows each, there are as many tasks as the rows need.
+    """
+    tasks = -(-raw.count() // task_rows)
+    if tasks > int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        raw = raw.repartition(tasks, key)
     return raw.dropDuplicates([key])
 
 

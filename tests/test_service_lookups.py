@@ -45,3 +45,11 @@ def test_each_payment_is_left_out_once(spark, small):
     want = {(r.pay_id, r.uno, types[r.uno], without.get(r.pay_id)) for r in once.select("pay_id", "uno").collect()
             if r.uno in types and types[r.uno] != without.get(r.pay_id)}
     assert want and {tuple(r) for r in deciding_payments(raw, model).collect()} == want
+
+
+def test_more_payments_are_compared_by_more_tasks(spark):
+    """A task's share of the payments stays the same however many there are."""
+    raw = spark.range(3000).selectExpr("id % 2000 AS pay_id", "id % 2000 AS uno")
+    once = payments.distinct_payments(raw, task_rows=100)
+    assert once.rdd.getNumPartitions() == 30
+    assert sorted(r.pay_id for r in once.collect()) == list(range(2000))
