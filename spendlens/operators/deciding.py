@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.categories import CATEGORIES
-from .bayes import predict_wide
-from .classify import predict_spend_types, rounded_shares
+from .classify import predict_spend_types
 from .payments import category_sums, distinct_payments, shares_from_sums
+from .scoring import with_types
 
 
 def deciding_payments(raw: DataFrame, model: DataFrame) -> DataFrame:
@@ -28,13 +28,11 @@ def deciding_payments(raw: DataFrame, model: DataFrame) -> DataFrame:
     left = {c: F.when(F.col(f"n_{c}") > F.when(F.col(c).isNull(), 0).otherwise(1),
                       F.col(f"sum_{c}") - F.coalesce(c, F.lit(0))) for c in CATEGORIES}
     keys = ["pay_id", "uno", "pay_mbti"]
-    # Rounding and scoring are most of the work, so a busy user's payments are spread before them.
+    # Scoring is most of the work, so a busy user's payments are spread before it.
     rest = payments.join(users, "uno").select(*keys, *[v.alias(c) for c, v in left.items()]).repartition("pay_id")
-    shares = shares_from_sums(rest, keys)
-    defined = F.col(CATEGORIES[0]).isNotNull()
-    filled = shares.select(*keys, defined.alias("defined"), *[F.coalesce(c, F.lit(0.0)).alias(c) for c in CATEGORIES])
-    again = predict_wide(rounded_shares(filled, (*keys, "defined")).withColumnRenamed("pay_mbti", "with_mbti"),
-                         model, CATEGORIES, ["pay_id", "uno", "with_mbti", "defined"])
+    shares = shares_from_sums(rest, keys).select(
+        "pay_id", "uno", F.col("pay_mbti").alias("with_mbti"), F.col(CATEGORIES[0]).isNotNull().alias("defined"), *CATEGORIES)
+    again = with_types(shares, model, ["pay_id", "uno", "with_mbti", "defined"])
     # The outcome goes through a generator, as a filter on the type itself would move below the scoring and repeat it.
     outcome = F.array(F.struct(F.when(F.col("defined"), F.col("pay_mbti")).alias("without_mbti")))
     return (again.select("pay_id", "uno", F.col("with_mbti").alias("pay_mbti"), F.inline(outcome))
