@@ -15,7 +15,7 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from ..functions.categories import CATEGORIES
 from ..operators import bayes, classify, profiles
-from ..operators.payments import distinct_payments, shares_from_sums
+from ..operators.payments import distinct_payments
 from ..session import materialize
 from ..sources.schemas import PERSON_INFO, PROFILE_FORM_FIELDS, PROFILE_UPDATES
 from ..sources.tables import read_table, stream_table
@@ -75,7 +75,7 @@ def apply_changes(users: DataFrame, forms: DataFrame, sums: DataFrame, model: Da
     columns |= {c: F.col(f"old.stored_{c}") for c in PREDICTED}
     columns["has_profile"] = F.coalesce("old.has_profile", F.lit(False)) | F.col("form").isNotNull()
     merged = both.select(*[columns[f.name].cast(f.dataType).alias(f.name) for f in USERS.fields])
-    return merged if model is None else classify.classify_spenders(merged, shares_from_sums(merged, ["uno"]), model)
+    return merged if model is None else classify.classify_from_sums(merged, model)
 
 
 def profile_handler(spark: SparkSession, work: str, model: DataFrame | None, bucket_keys: int = BUCKET_KEYS):
@@ -83,24 +83,27 @@ def profile_handler(spark: SparkSession, work: str, model: DataFrame | None, buc
 
     Rejected forms go to ``profile_quarantine`` with the failing field.
     Payments whose id was counted in an earlier batch are left out; ids are
-    looked up only in the stored ranges that the batch falls into.
+    looked up only in the stored ranges that the batch falls into.  New payments
+    are found once and kept for the steps that need them.
     """
     users, seen = profile_tables(spark, work, bucket_keys)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        accepted, rejected = profiles.validate_submissions(batch.where("form is not null").select("form.*"))
+        submitted = batch.where("form is not null").select("form.*").persist()
+        accepted, rejected = profiles.validate_submissions(submitted)
         changelog.write_batch(rejected, f"{work}/profile_quarantine", batch_id)
         forms = profiles.latest_submissions(accepted)
-        paid = distinct_payments(batch.where("payment.uno is not null").select("payment.*"))
-        counted, ranges = seen.near(paid, batch_id)
-        fresh = paid.join(counted, "pay_id", "left_anti")
+        delivered = batch.where("payment.uno is not null").select(
+            "payment.pay_id", "payment.uno", *[f"payment.{c}" for c in CATEGORIES])
+        counted, ranges = seen.near(delivered, batch_id)
+        fresh = distinct_payments(delivered).join(counted, "pay_id", "left_anti").persist()
         sums = fresh.groupBy("uno").agg(*[F.sum(c).alias(c) for c in CATEGORIES])
-        old, touched = users.near(forms.select("uno").union(sums.select("uno")), batch_id)
+        old, touched = users.near(forms.select("uno").union(fresh.select("uno")), batch_id)
         users.publish(apply_changes(old, forms, sums, model), touched, batch_id)
         if ranges:
             seen.publish(counted.union(fresh.select("pay_id")), ranges, batch_id)
-        batch.unpersist()
+        fresh.unpersist()
+        submitted.unpersist()
 
     return handle
 
