@@ -33,6 +33,24 @@ def test_an_owner_of_most_listings_gets_those_of_others(spark):
     assert got == {(1, 1): 40, (1, 2): 41, (1, 3): 42, (2, 1): 10, (2, 2): 12, (2, 3): 14}
 
 
+def test_only_lists_that_can_matter_are_looked_up(spark):
+    """Enough listings with a preferred station and method make weaker owner types and wider lists needless."""
+    person = "uno bigint, u_mbti string, pay_mbti string, is_lessor int, favor_subway string, " \
+             "favor_price_low bigint, favor_price_high bigint, favor_price_method int"
+    owners = [(n, None, "INTP" if n % 2 else "ENFP", 0, None, None, None, None) for n in range(100, 120)]
+    people = spark.createDataFrame([(1, "ESTJ", None, 1, "A", 50, 51, 1), *owners], person)
+    listings = spark.createDataFrame(
+        [(n, 100 + n % 20, "A", None, None, 1, n) for n in range(60)],
+        "place_id bigint, uno bigint, subway_1 string, subway_2 string, subway_3 string, price_method int, price bigint")
+    affinities = spark.createDataFrame([("ESTJ", "INTP", 4.0), ("ESTJ", "ENFP", 1.0)], "s_mbti string, o_mbti string, rate double")
+    firsts = shortlists._first_listings(shortlists._per_list(
+        places.owner_listings(people, listings), ["subway_1", "subway_2", "subway_3"], "price_method"), 5)
+    looked_up = shortlists._look_up(people, affinities, firsts, k=3)
+    assert {tuple(r.list) for r in looked_up.collect()} == {("INTP", "A", 1), ("INTP", "A", None)}
+    best = shortlists.best_places(people, affinities, listings, k=3, short_list=5)
+    assert [r.place_id for r in best.orderBy("rank").collect()] == [51, 1, 3]
+
+
 def test_each_payment_is_left_out_once(spark, small):
     """Every payment of some users becomes a user of its own who has all the other payments."""
     raw = read_table(spark, small, "pay_history").where("uno between 2 and 40")
