@@ -48,7 +48,8 @@ def count_once(seen: KeyedTable, batch: DataFrame, batch_id: int, count) -> None
     """Hand ``count`` the payments that no earlier batch had, once each, then remember their ids.
 
     Ids are looked up only in the stored ranges that the batch falls into.  They
-    are published last, so a batch that failed before is counted anew.
+    are published last, so a batch that failed before is counted anew.  The batch
+    is read several times; a persisted one is read from its files only once.
     """
     known, ranges = seen.near(batch, batch_id)
     count(distinct_payments(batch).join(known, "pay_id", "left_anti"))

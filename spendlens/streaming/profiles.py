@@ -15,11 +15,11 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from ..functions.categories import CATEGORIES
 from ..operators import bayes, classify, profiles
-from ..operators.payments import distinct_payments
 from ..session import materialize
 from ..sources.schemas import PERSON_INFO, PROFILE_FORM_FIELDS, PROFILE_UPDATES
 from ..sources.tables import read_table, stream_table
 from . import changelog
+from .jobs import SEEN, count_once
 from .keyed import BUCKET_KEYS, KeyedTable
 
 PREDICTED = ("pay_mbti", "pay_tendency")
@@ -31,7 +31,6 @@ USERS = StructType([
     *[PROFILE_UPDATES[c] for c in FORM_VERSION],
     *[StructField(c, LongType()) for c in CATEGORIES],
     StructField("has_profile", BooleanType())])
-SEEN = StructType([StructField("pay_id", LongType())])
 
 
 def profile_tables(spark: SparkSession, work: str, bucket_keys: int = BUCKET_KEYS) -> tuple[KeyedTable, KeyedTable]:
@@ -82,28 +81,26 @@ def profile_handler(spark: SparkSession, work: str, model: DataFrame | None, buc
     """The micro-batch step: rows hold a ``form`` or a ``payment``.
 
     Rejected forms go to ``profile_quarantine`` with the failing field.
-    Payments whose id was counted in an earlier batch are left out; ids are
-    looked up only in the stored ranges that the batch falls into.  New payments
-    are found once and kept for the steps that need them.
+    Payments whose id was counted in an earlier batch are left out.  The batch is
+    read once and kept, with the columns that are needed, until it is done.
     """
     users, seen = profile_tables(spark, work, bucket_keys)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        submitted = batch.where("form is not null").select("form.*").persist()
-        accepted, rejected = profiles.validate_submissions(submitted)
+        rows = batch.select("form", *[f"payment.{c}" for c in ("pay_id", "uno", *CATEGORIES)]).persist()
+        accepted, rejected = profiles.validate_submissions(rows.where("form is not null").select("form.*"))
         changelog.write_batch(rejected, f"{work}/profile_quarantine", batch_id)
-        forms = profiles.latest_submissions(accepted)
-        delivered = batch.where("payment.uno is not null").select(
-            "payment.pay_id", "payment.uno", *[f"payment.{c}" for c in CATEGORIES])
-        counted, ranges = seen.near(delivered, batch_id)
-        fresh = distinct_payments(delivered).join(counted, "pay_id", "left_anti").persist()
-        sums = fresh.groupBy("uno").agg(*[F.sum(c).alias(c) for c in CATEGORIES])
-        old, touched = users.near(forms.select("uno").union(fresh.select("uno")), batch_id)
-        users.publish(apply_changes(old, forms, sums, model), touched, batch_id)
-        if ranges:
-            seen.publish(counted.union(fresh.select("pay_id")), ranges, batch_id)
-        fresh.unpersist()
-        submitted.unpersist()
+        forms = profiles.latest_submissions(accepted).persist()
+
+        def count(fresh: DataFrame) -> None:
+            sums = fresh.groupBy("uno").agg(*[F.sum(c).alias(c) for c in CATEGORIES]).persist()
+            old, touched = users.near(forms.select("uno").union(sums.select("uno")), batch_id)
+            users.publish(apply_changes(old, forms, sums, model), touched, batch_id)
+            sums.unpersist()
+
+        count_once(seen, rows.where("uno is not null").drop("form"), batch_id, count)
+        forms.unpersist()
+        rows.unpersist()
 
     return handle
 

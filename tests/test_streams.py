@@ -14,7 +14,7 @@ from oracle_compare import rows_of
 from spendlens.operators import classify
 from spendlens.plans import queries
 from spendlens.sources.schemas import PAY_HISTORY, PROFILE_UPDATES
-from spendlens.streaming import jobs
+from spendlens.streaming import changelog, jobs
 from spendlens.streaming import profiles as profile_streams
 
 PARTS = 4
@@ -144,6 +144,36 @@ def test_a_repeated_profile_batch_changes_nothing(spark, tmp_path):
     assert sorted(r.pay_id for r in seen.read().collect()) == [1, 2]
 
 
+def test_odd_rows_of_a_profile_batch(spark, tmp_path):
+    """Payments without user or amounts, repeated rows, rejected forms and an empty batch."""
+    work = str(tmp_path)
+    users, seen = profile_streams.profile_tables(spark, work)
+    users.publish(spark.createDataFrame([], profile_streams.USERS), [], -1)
+    events = StructType([StructField("form", PROFILE_UPDATES), StructField("payment", PAY_HISTORY)])
+    form = lambda **values: ({**dict.fromkeys(PROFILE_UPDATES.names, ""), "submitted_at": datetime.datetime(2026, 5, 1), **values}, None)
+    payment = lambda **values: (None, {**dict.fromkeys(PAY_HISTORY.names), **values})
+    rows = [form(update_id=1, uno=5, u_mbti="ENFP"), form(update_id=1, uno=5, u_mbti="ENFP"), form(update_id=2, uno=7, is_lessor="x"),
+            payment(pay_id=1, food=4), payment(pay_id=2, uno=5), payment(pay_id=3, uno=5, food=2), payment(pay_id=3, uno=5, food=2)]
+    handle = profile_streams.profile_handler(spark, work, None)
+    handle(spark.createDataFrame(rows, events), 0)
+    handle(spark.createDataFrame([], events), 1)
+    assert [(r.uno, r.u_mbti, r.food, r.edu) for r in users.read().collect()] == [(5, "ENFP", 2, None)]
+    assert sorted(r.pay_id for r in seen.read().collect()) == [2, 3]
+    rejected = spark.read.parquet(f"{work}/profile_quarantine").collect()
+    assert [(r.update_id, r.uno, r.field, r.value) for r in rejected] == [(2, 7, "is_lessor", "x")]
+
+
+@pytest.mark.parametrize("run,tables", [
+    (profile_streams.live_profile_table, ("profile_updates", "pay_history")),
+])
+def test_a_batch_reads_its_files_once(spark, small, tmp_path, monkeypatch, run, tables):
+    ended, wait = [], changelog.run_to_end
+    monkeypatch.setattr(changelog, "run_to_end", lambda query: (ended.append(query), wait(query)))
+    run(spark, small, str(tmp_path))
+    read = sum(batch.numInputRows for query in ended for batch in query.recentProgress)
+    assert read == sum(pq.read_metadata(f"{small}/{table}.parquet").num_rows for table in tables)
+
+
 def test_replayed_bayes_batch_counts_once(spark, data_root, tmp_path):
     from spendlens.operators import bayes
     from spendlens.sources.tables import read_table
