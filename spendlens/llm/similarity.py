op2_fingerprints: count the bytes of many texts together

Symptom: fingerprints took 991 CPU seconds per GB of documents, 908 of them in Python.
Evidence: three quarters of a digest's time went into the entropies of its windows, which sorted each text and then looked up equal bytes by position.
Fix: equal bytes are found by comparing a text with itself at each distance within a window, for many texts at once, as they are short. Digests are the same bit for bit.
Effect: at 0.6 GB of input CPU 738 -> 448 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 31 -> 16 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 6335 -> 2959 s, shuffle 6.87 -> 6.87 GB, spill 0.00 -> 0.00 GB, read 12.15 -> 12.15 GB, longest task 33 -> 17 s, peak JVM execution memory of a task 237 -> 237 MB; with hot keys, at 0.6 GB of input CPU 542 -> 340 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -12,6 +12,8 @@ from __future__ import annotations
 import base64
 import hashlib
 from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .arrays import groups
 from .words import utf8
 
 WINDOW = 64
@@ -26,42 +29,40 @@ POPULAR = 16  # runs of 64 windows in which a feature must rank first
 FILTER_BITS, FILTER_FEATURES, HASHES = 2048, 128, 5
 # Documents in a slice, which is sorted on its own; with more slices than the limit, they get longer.
 SLICE_ROWS, MOST_SLICES = 4_000, 10_000
+# Bytes of texts that are counted together, unless one text alone is longer; few enough for a processor's cache.
+COUNTED_BYTES = 1 << 17
 
 _COUNT = np.arange(WINDOW + 1)
 _TERM = _COUNT * np.log2(np.maximum(_COUNT, 1))
 _STEP = np.diff(_TERM, prepend=0.0)  # change of the sum as a byte's count reaches this value
 
 
-def window_entropies(text: np.ndarray) -> np.ndarray:
-    """Entropy in bits of the bytes in each window of 64."""
-    n = len(text)
-    # Positions in order of their byte: equal bytes less than a window apart are neighbours there.
-    order = np.argsort(text, kind="stable")
-    keys = text[order].astype(np.int64) * (n + WINDOW) + order
-    ahead, behind = np.ones(n, np.int64), np.ones(n, np.int64)
-    first, apart = np.arange(n - 1), 1
-    while len(first):
-        first = first[keys[first + apart] - keys[first] < WINDOW]
-        ahead[first] += 1
-        behind[first + apart] += 1
-        apart += 1
-        first = first[first + apart < n]
-    comes, goes = np.empty(n), np.empty(n)
-    comes[order], goes[order] = _STEP[behind], _STEP[ahead]
+def window_moves(texts: np.ndarray) -> np.ndarray:
+    """How the sum of a window's terms changes as it moves on by one byte, for each place where it can start.
+
+    Several texts can stand one after another: no move inside a text depends on bytes outside it.
+    """
+    # How often each byte occurs in the window that it opens, and in the one that it closes.
+    ahead, behind = np.ones(len(texts), np.uint8), np.ones(len(texts), np.uint8)
+    for apart in range(1, WINDOW):
+        same = (texts[apart:] == texts[:-apart]).view(np.uint8)
+        ahead[:-apart] += same
+        behind[apart:] += same
+    return _STEP[behind[WINDOW:]] - _STEP[ahead[:-WINDOW]]
+
+
+def window_entropies(text: np.ndarray, moves: np.ndarray | None = None) -> np.ndarray:
+    """Entropy in bits of the bytes in each window of 64; ``moves`` are the text's :func:`window_moves`, if at hand."""
+    moves = window_moves(text) if moves is None else moves
     start = _TERM[np.bincount(text[:WINDOW])].sum()
-    sums = start + np.concatenate([[0.0], np.cumsum(comes[WINDOW:] - goes[:n - WINDOW])])
+    sums = start + np.concatenate([[0.0], np.cumsum(moves)])
     return np.log2(WINDOW) - sums / WINDOW
 
 
-def features(text: bytes) -> np.ndarray:
-    """64-bit hashes of the text's features; a text shorter than a window is one feature."""
-    if len(text) < WINDOW:
-        text = text.ljust(WINDOW, b"\0") if text else b""
-    if not text:
-        return np.zeros(0, np.uint64)
-    data = np.frombuffer(text, np.uint8)
+def features(data: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the features of a text that fills a window at least."""
     n = len(data) - WINDOW + 1
-    rank = np.round(window_entropies(data) * 1000).astype(np.int64)
+    rank = np.round(window_entropies(data, moves) * 1000).astype(np.int64)
     first = rank << 32 | np.arange(n)
     for step in (1, 2, 4, 8, 16, 32):
         first = np.minimum(first[:-step], first[step:]) if len(first) > step else first.min(keepdims=True)
@@ -76,9 +77,24 @@ def features(text: bytes) -> np.ndarray:
     return mixed[np.sort(firsts)]
 
 
-def digest(text: bytes) -> np.ndarray:
-    """The chain of Bloom filters, a row of packed bits for each."""
-    found = features(text)
+def digests(texts: list[bytes]) -> Iterator[np.ndarray]:
+    """The digest of each text; a text shorter than a window is one feature, an empty one has none.
+
+    Texts are short, so the bytes of many are counted together.
+    """
+    filled = [text.ljust(WINDOW, b"\0") if text else b"" for text in texts]
+    group = np.cumsum([len(text) for text in filled]) // COUNTED_BYTES
+    for _, some in groupby(zip(group, filled), key=itemgetter(0)):
+        some = [text for _, text in some]
+        data = np.frombuffer(b"".join(some), np.uint8)
+        moves, end = window_moves(data) if len(data) else data, 0
+        for text in some:
+            start, end = end, end + len(text)
+            yield digest(features(data[start:end], moves[start:end - WINDOW]) if text else np.zeros(0, np.uint64))
+
+
+def digest(found: np.ndarray) -> np.ndarray:
+    """The chain of Bloom filters with these features, a row of packed bits for each."""
     bits = np.zeros((-(-len(found) // FILTER_FEATURES), FILTER_BITS), bool)
     row = np.arange(len(found)) // FILTER_FEATURES
     for k in range(HASHES):
@@ -149,18 +165,21 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None
-        for batch in batches:
-            rows = []
-            for doc_id, raw, part, guest in zip(*(c.to_pylist() for c in batch.columns)):
-                if guest and (last is None or last[2] != part):
+        for group in groups(batches, "text"):
+            docs, pairs = [], []
+            for doc_id, raw, part, guest in zip(*(c.to_pylist() for c in group.columns)):
+                if guest and (last is None or last["part"] != part):
                     continue  # a further row with the id of the head
-                text, filters = raw.decode("utf-8"), digest(raw)
-                if last and last[2] == part:
-                    other = edited(last[1], text).encode("utf-8")
-                    changed = digest(other)
-                    rows.append((last[0], len(last[1]), hashlib.sha256(other).hexdigest(), as_text(last[3]),
-                                 as_text(changed), likeness(last[3], changed), likeness(last[3], filters)))
-                last = None if guest else (doc_id, text, part, filters)
+                doc = {"doc_id": doc_id, "raw": raw, "text": raw.decode("utf-8"), "part": part}
+                docs.append(doc)
+                if last and last["part"] == part:
+                    pairs.append((last, doc, edited(last["text"], doc["text"]).encode("utf-8")))
+                last = None if guest else doc
+            for doc, filters in zip(docs, digests([doc["raw"] for doc in docs])):
+                doc["filters"] = filters
+            rows = [(doc["doc_id"], len(doc["text"]), hashlib.sha256(other).hexdigest(), as_text(doc["filters"]),
+                     as_text(changed), likeness(doc["filters"], changed), likeness(doc["filters"], after["filters"]))
+                    for (doc, after, other), changed in zip(pairs, digests([other for *_, other in pairs]))]
             if rows:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)

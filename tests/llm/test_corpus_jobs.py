@@ -300,6 +300,19 @@ def test_window_entropy_equals_its_definition():
         assert entropy == pytest.approx(-(share * np.log2(share)).sum(), abs=1e-9)
 
 
+def test_digests_of_texts_counted_together(monkeypatch):
+    """A text's digest doesn't depend on its neighbours, however short, long or uniform they are."""
+    rng = np.random.default_rng(3)
+    texts = [b"", b"a", b"b" * 64, b"b" * 65, "Käse ".encode() * 300, b"",
+             *[rng.integers(0, kinds, size, np.uint8).tobytes() for kinds in (2, 50, 256) for size in (63, 127, 128, 700)]]
+    alone = [next(similarity.digests([text])).tolist() for text in texts]
+    calls, count = [], similarity.window_moves
+    monkeypatch.setattr(similarity, "window_moves", lambda data: (calls.append(len(data)), count(data))[1])
+    assert [d.tolist() for d in similarity.digests(texts)] == alone and len(calls) == 1
+    monkeypatch.setattr(similarity, "COUNTED_BYTES", 500)
+    assert [d.tolist() for d in similarity.digests(texts)] == alone and len(calls) > 3
+
+
 def test_fingerprints_of_neighbours(spark, docs, none, monkeypatch):
     monkeypatch.setattr(similarity, "SLICE_ROWS", 9)
     rows, table = docs
