spend_profiles_stream: keep a micro-batch's payment ids

Symptom: every micro-batch read all of its payment files four times, three of them only for payment ids or the number of rows.
Evidence: over 0.08 GB with 2,525,000 payments the query read 10,303,731 rows and took 87 CPU seconds a GB.
Fix: the ids are persisted while the batch is worked on, and the row count comes from them. Only the amounts need a second read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 820 -> 772 s, shuffle 2.61 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 4.67 -> 3.23 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 487 -> 487 MB; at 6 GB of input CPU 2817 -> 2786 s, shuffle 16.04 -> 16.04 GB, spill 0.00 -> 0.00 GB, read 28.49 -> 19.84 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 487 -> 487 MB; with hot keys, at 1 GB of input CPU 741 -> 715 s, shuffle 2.11 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 4.04 -> 2.62 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 243 -> 243 MB.

@@ -23,13 +23,15 @@ from .reshape import to_long, top_k_per_group
 TASK_PAYMENTS = 250_000
 
 
-def distinct_payments(raw: DataFrame, key: str = "pay_id", task_rows: int = TASK_PAYMENTS) -> DataFrame:
+def distinct_payments(raw: DataFrame, key: str = "pay_id", task_rows: int = TASK_PAYMENTS,
+                      rows: int | None = None) -> DataFrame:
     """One row per ``pay_id``; copies are identical, so any copy will do.
 
     Where the session's shuffle partitions would get more than ``task_rows``
-    rows each, there are as many tasks as the rows need.
+    rows each, there are as many tasks as the rows need.  They are counted
+    unless their number is given as ``rows``.
     """
-    tasks = -(-raw.count() // task_rows)
+    tasks = -(-(raw.count() if rows is None else rows) // task_rows)
     if tasks > int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions")):
         raw = raw.repartition(tasks, key)
     return raw.dropDuplicates([key])

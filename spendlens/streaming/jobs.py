@@ -44,17 +44,19 @@ SEEN = StructType([StructField("pay_id", LongType())])
 USER_SUMS = StructType([StructField("uno", LongType()), *[StructField(c, LongType()) for c in CATEGORIES]])
 
 
-def count_once(seen: KeyedTable, batch: DataFrame, batch_id: int, count) -> None:
+def count_once(seen: KeyedTable, batch: DataFrame, batch_id: int, count, ids: DataFrame | None = None) -> None:
     """Hand ``count`` the payments that no earlier batch had, once each, then remember their ids.
 
     Ids are looked up only in the stored ranges that the batch falls into.  They
-    are published last, so a batch that failed before is counted anew.  The batch
-    is read several times; a persisted one is read from its files only once.
+    are published last, so a batch that failed before is counted anew.  The ids are
+    read three times and the batch once more: either can be persisted, the
+    ``pay_id`` column then being given as ``ids`` if only that is.
     """
-    known, ranges = seen.near(batch, batch_id)
-    count(distinct_payments(batch).join(known, "pay_id", "left_anti"))
+    ids = batch.select("pay_id") if ids is None else ids
+    known, ranges = seen.near(ids, batch_id)
+    count(distinct_payments(batch, rows=ids.count()).join(known, "pay_id", "left_anti"))
     if ranges:
-        seen.publish(known.union(batch.select("pay_id")).distinct(), ranges, batch_id)
+        seen.publish(known.union(ids).distinct(), ranges, batch_id)
 
 
 def spend_profiles_stream(spark: SparkSession, base: str, work: str, available_now: bool = True,
@@ -63,7 +65,8 @@ def spend_profiles_stream(spark: SparkSession, base: str, work: str, available_n
 
     Seen ``pay_id`` values and per-user category sums lie in keyed tables on
     disk, so memory doesn't grow with them.  A micro-batch appends the new
-    shares of only those users whose sums changed to the change table.
+    shares of only those users whose sums changed to the change table.  Its
+    payment ids are kept until it is done, as several steps need nothing else.
     """
     out = f"{work}/spend_shares"
     seen = KeyedTable(spark, f"{work}/seen_payments", SEEN, "pay_id", bucket_keys)
@@ -81,7 +84,9 @@ def spend_profiles_stream(spark: SparkSession, base: str, work: str, available_n
             now.unpersist()
             added.unpersist()
 
-        count_once(seen, batch, batch_id, count)
+        ids = batch.select("pay_id").persist()
+        count_once(seen, batch, batch_id, count, ids)
+        ids.unpersist()
         if changelog.due(batch_id, compact_every):
             changelog.compact(spark, out, SPEND_SHARES, ["uno"])
 

@@ -6,11 +6,13 @@ import math
 import os
 import shutil
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import StructField, StructType
 
 from oracle_compare import rows_of
+from spendlens.functions.categories import CATEGORIES
 from spendlens.operators import classify
 from spendlens.plans import queries
 from spendlens.sources.schemas import PAY_HISTORY, PROFILE_UPDATES
@@ -60,6 +62,21 @@ def test_spend_profiles_stream(spark, src, tmp_path):
     assert rows_of(got.collect()) == rows_of(queries.spend_profiles(spark, dest).collect())
 
 
+def test_odd_payments_of_a_spend_stream(spark, tmp_path):
+    """Payments without user or amounts add nothing, repeated ones count once, and a file may be empty."""
+    base = tmp_path / "tables"
+    files = [[(1, None, 4), (2, 5, None), (3, 6, 2), (3, 6, 2)], [], [(3, 6, 2), (4, 6, None)]]
+    os.makedirs(base / "pay_history.parquet")
+    for i, rows in enumerate(files):
+        table = pa.Table.from_pylist([{"pay_id": k, "uno": user, **dict.fromkeys(CATEGORIES, amount)} for k, user, amount in rows],
+                                     pa.schema([(c, pa.int64()) for c in ("pay_id", "uno", *CATEGORIES)]))
+        path = base / "pay_history.parquet" / f"part-{i}.parquet"
+        pq.write_table(table, path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    got = jobs.spend_profiles_stream(spark, str(base), str(tmp_path / "work"))
+    assert sorted(map(tuple, got.collect())) == [(5, *[None] * 10), (6, *[0.1] * 10)]
+
+
 def test_daily_category_spend_stream(spark, src, tmp_path):
     def run(s, d, w):
         daily, _ = jobs.daily_category_spend_stream(s, d, w)
@@ -163,15 +180,16 @@ def test_odd_rows_of_a_profile_batch(spark, tmp_path):
     assert [(r.update_id, r.uno, r.field, r.value) for r in rejected] == [(2, 7, "is_lessor", "x")]
 
 
-@pytest.mark.parametrize("run,tables", [
-    (profile_streams.live_profile_table, ("profile_updates", "pay_history")),
+@pytest.mark.parametrize("run,tables,times", [
+    (profile_streams.live_profile_table, ("profile_updates", "pay_history"), 1),
+    (jobs.spend_profiles_stream, ("pay_history",), 2),  # for the ids, and for the amounts
 ])
-def test_a_batch_reads_its_files_once(spark, small, tmp_path, monkeypatch, run, tables):
+def test_how_often_a_batch_reads_its_files(spark, small, tmp_path, monkeypatch, run, tables, times):
     ended, wait = [], changelog.run_to_end
     monkeypatch.setattr(changelog, "run_to_end", lambda query: (ended.append(query), wait(query)))
     run(spark, small, str(tmp_path))
     read = sum(batch.numInputRows for query in ended for batch in query.recentProgress)
-    assert read == sum(pq.read_metadata(f"{small}/{table}.parquet").num_rows for table in tables)
+    assert read == times * sum(pq.read_metadata(f"{small}/{table}.parquet").num_rows for table in tables)
 
 
 def test_replayed_bayes_batch_counts_once(spark, data_root, tmp_path):
